@@ -92,3 +92,49 @@ SELECT concat(coalesce(singer, ''), '|', coalesce(song, '')) AS song_key,
        text_signature(lyrics) AS signature
 FROM {table}
 """
+
+# One statement: similar pairs among stored signature records (song_key,
+# signature text).  Candidates come from the rarest-first prefixes of
+# repeat-free signatures joined on a shared hash, plus every pair involving a
+# signature with a repeated hash; signature_similarity scores them exactly.
+SIMILAR_PAIRS_SQL = """
+WITH recs AS (
+  SELECT song_key, signature, hash_list(signature) AS hashes FROM {table}
+),
+sig AS (
+  SELECT hashes, size(hashes) AS n, size(array_distinct(hashes)) < size(hashes) AS rep
+  FROM recs WHERE size(hashes) > 0 GROUP BY hashes
+),
+tok AS (
+  SELECT hashes, n, rep, h FROM sig LATERAL VIEW explode(array_distinct(hashes)) x AS h
+),
+freq AS (SELECT h, count(*) AS df FROM tok GROUP BY h),
+prefix AS (
+  SELECT hashes, n, e.h AS h FROM (
+    SELECT t.hashes, t.n,
+           slice(sort_array(collect_list(struct(f.df, t.h))), 1,
+                 CAST(t.n - floor(t.n * {threshold} - 1e-9) AS INT)) AS p
+    FROM tok t JOIN freq f ON t.h = f.h WHERE NOT t.rep GROUP BY t.hashes, t.n
+  ) LATERAL VIEW explode(p) y AS e
+),
+cand AS (
+  SELECT a.hashes AS ha, b.hashes AS hb FROM prefix a JOIN prefix b ON a.h = b.h
+  WHERE a.hashes <> b.hashes
+    AND least(a.n, b.n) >= greatest(a.n, b.n) * {threshold} - 1e-9
+  UNION
+  SELECT a.hashes, b.hashes FROM (SELECT * FROM tok WHERE rep) a JOIN tok b ON a.h = b.h
+  WHERE a.hashes <> b.hashes
+  UNION
+  SELECT a.hashes, b.hashes FROM tok a JOIN (SELECT * FROM tok WHERE rep) b ON a.h = b.h
+  WHERE a.hashes <> b.hashes
+  UNION
+  SELECT hashes, hashes FROM sig
+)
+SELECT r1.song_key AS song, r2.song_key AS song2,
+       signature_similarity(r1.signature, r2.signature) AS jaccard_similarity
+FROM cand
+JOIN recs r1 ON r1.hashes = cand.ha
+JOIN recs r2 ON r2.hashes = cand.hb
+WHERE r1.song_key <> r2.song_key
+  AND signature_similarity(r1.signature, r2.signature) > {threshold}
+"""

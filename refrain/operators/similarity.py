@@ -242,3 +242,51 @@ def similar_pairs_between(probe: DataFrame, corpus: DataFrame,
     pairs = signature_pairs_between(_distinct_signatures(pg), _distinct_signatures(cg), threshold)
     extra = [p for p in probe_payload if p != key]
     return _expand(pairs, pg, cg, key, [*extra, key], [key], [*extra, out_key], [out_key2])
+
+
+def similar_signature_pairs(rows: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
+                            key: str = "song_key", hashes: str = "hashes",
+                            payload: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Materialized row groups and their signature pairs ``(sid_l, sid_r, score)``.
+
+    For jobs that need the pair structure without expanding every row pair.
+    """
+    _check_threshold(threshold)
+    groups = materialize(row_groups(rows, key, hashes, payload))
+    return groups, signature_pairs(_distinct_signatures(groups), threshold)
+
+
+def rows_with_partner(groups: DataFrame, pairs: DataFrame, key: str = "song_key",
+                      group_col: str = "singer") -> DataFrame:
+    """Row groups that pair with a row of another ``group_col`` value and another key.
+
+    For a group ``g`` (value ``S``, key ``K``) and a partner signature ``p``,
+    the holders of ``p`` that qualify number
+    ``total(p) - with_value(p, S) - with_key(p, K) + with_both(p, S, K)``,
+    all counted over distinct holders; ``g`` qualifies when that is positive
+    for some partner.  Work grows with holders times partners, never with
+    holders squared.  Returns the qualifying groups.
+    """
+    holders = groups.select("sid", F.col(group_col).alias("g"), F.col(key).alias("k")).distinct()
+    total = holders.groupBy(F.col("sid").alias("p")).agg(F.count(F.lit(1)).alias("total"))
+    by_value = holders.groupBy(F.col("sid").alias("pv"), F.col("g").alias("gv")).agg(
+        F.count(F.lit(1)).alias("with_value"))
+    by_key = holders.groupBy(F.col("sid").alias("pk"), F.col("k").alias("kk")).agg(
+        F.count(F.lit(1)).alias("with_key"))
+    both = holders.select(F.col("sid").alias("pb"), F.col("g").alias("gb"),
+                          F.col("k").alias("kb"), F.lit(1).alias("with_both"))
+    probe = (pairs.select("sid_l", F.col("sid_r").alias("p"))
+             .join(holders.withColumnRenamed("sid", "sid_l"), "sid_l"))
+    checked = (probe.join(total, "p")
+               .join(by_value, (F.col("p") == F.col("pv")) & F.col("g").eqNullSafe(F.col("gv")), "left")
+               .join(by_key, (F.col("p") == F.col("pk")) & (F.col("k") == F.col("kk")), "left")
+               .join(both, (F.col("p") == F.col("pb")) & F.col("g").eqNullSafe(F.col("gb"))
+                     & (F.col("k") == F.col("kb")), "left")
+               .select("sid_l", "g", "k",
+                       (F.col("total") - F.coalesce("with_value", F.lit(0))
+                        - F.coalesce("with_key", F.lit(0))
+                        + F.coalesce("with_both", F.lit(0))).alias("others")))
+    shared = checked.where(F.col("others") > 0).select("sid_l", "g", "k").distinct()
+    return groups.join(shared, (groups["sid"] == shared["sid_l"])
+                       & groups[group_col].eqNullSafe(shared["g"])
+                       & (groups[key] == shared["k"]), "left_semi")

@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.functions.signature import SIGNATURE_LIMIT, SHINGLE_SIZE, shingles
-from refrain.functions.text import STOP_WORDS, normalize, song_key, tokens_of_clean
+from refrain.functions import layouts
+from refrain.functions.sql import SIGNATURE_SQL, TOP_WORD_SQL, register_functions
+from refrain.functions.signature import (SHINGLE_SIZE, SIGNATURE_LIMIT, SIMILARITY_THRESHOLD,
+                                         shingles)
+from refrain.functions.text import normalize, song_key, tokens_of_clean
+from refrain.operators import clusters
 from refrain.operators import signatures as sig_ops
+from refrain.operators import similarity as sim_ops
 from refrain.operators import words as word_ops
-from refrain.session import read_table, spread
+from refrain.session import materialize, read_table, scratch_path, spread
+from refrain.sources import sinks
 
 TOP_K = 3
 GLOBAL_TOP_K = 100
@@ -165,3 +171,160 @@ def exact_duplicate_lyrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         "song_key", "canonical_key", "n_keys", F.size("tokens").cast("bigint").alias("n_tokens"))
 
 
+
+
+def _signed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows with their song key and signature."""
+    return sig_ops.add_signature(sig_ops.add_song_key(load_songs(spark, tables_dir)))
+
+
+def similar_song_pairs(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                       threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Ordered row pairs with different keys whose signatures score above ``threshold``.
+
+    Signatures are materialized once before pairing.  The pairs are also
+    written as ``song<TAB>song2`` lines to ``output_dir`` (a fresh folder under
+    the checkpoint folder when none is given); the returned table carries
+    the score as well.
+    """
+    rows = _signed_rows(spark, tables_dir).select("song_key", "hashes")
+    pairs = materialize(sim_ops.similar_row_pairs(rows, threshold))
+    sinks.write_lines(pairs.select(layouts.pair_line("song", "song2").alias("line")),
+                      output_dir or scratch_path(spark, "similar-pairs"))
+    return pairs
+
+
+def cross_singer_similar_pairs(spark: SparkSession, tables_dir: str,
+                               threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Similar row pairs whose singers differ (null equal to null, unlike '')."""
+    rows = _signed_rows(spark, tables_dir).select("song_key", "hashes", "singer", "song")
+    pairs = sim_ops.similar_row_pairs(rows, threshold, payload=("singer", "song"),
+                                      out_key="_k", out_key2="_k2")
+    return (pairs.where(~F.col("singer").eqNullSafe(F.col("singer2")))
+            .select("singer", "song", "singer2", "song2", sim_ops.SCORE))
+
+
+def singer_shared_songs(spark: SparkSession, tables_dir: str,
+                        threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Per singer: its rows, and how many of them pair with a row of another singer."""
+    rows = _signed_rows(spark, tables_dir).select("song_key", "hashes", "singer", "song")
+    groups, pairs = sim_ops.similar_signature_pairs(rows, threshold, payload=("singer", "song"))
+    shared = sim_ops.rows_with_partner(groups, pairs)
+    n_shared = shared.groupBy("singer").agg(F.sum("cnt").alias("n_shared"))
+    n_rows = groups.groupBy("singer").agg(F.sum("cnt").alias("n_rows"))
+    return (n_rows.join(n_shared, n_rows["singer"].eqNullSafe(n_shared["singer"]), "left")
+            .select(n_rows["singer"], "n_rows",
+                    F.coalesce("n_shared", F.lit(0)).cast("bigint").alias("n_shared")))
+
+
+def near_duplicate_clusters(spark: SparkSession, tables_dir: str,
+                            threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Connected components of song keys linked by similar pairs (two keys or more).
+
+    Keys sharing one signature are linked as a star to the signature's
+    smallest holder key instead of pairwise, and a signature pair links every
+    holder of one side to the smallest holder of the other; both give the same
+    components as the full pair graph with far fewer edges.
+    """
+    rows = _signed_rows(spark, tables_dir).select("song_key", "hashes")
+    groups, pairs = sim_ops.similar_signature_pairs(rows, threshold)
+    holders = groups.select("sid", "song_key").distinct()
+    smallest = holders.groupBy("sid").agg(F.min("song_key").alias("hub"))
+    edges = (pairs.join(holders.withColumnRenamed("sid", "sid_l"), "sid_l")
+             .join(smallest.withColumnRenamed("sid", "sid_r"), "sid_r")
+             .select(F.col("song_key").alias("src"), F.col("hub").alias("dst")))
+    comps = clusters.connected_components(edges)
+    return comps.select(F.col("node").alias("song_key"), F.col("label").alias("cluster_key"),
+                        F.col("size").alias("cluster_size"))
+
+
+def _write_and_read(spark: SparkSession, lines: DataFrame, output_dir: str | None,
+                    name: str) -> DataFrame:
+    """Write ``line`` rows as text part files and return the lines as written."""
+    out = output_dir or scratch_path(spark, name)
+    sinks.write_lines(lines, out)
+    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
+
+
+def word_count_tsv_lines(spark: SparkSession, tables_dir: str,
+                         output_dir: str | None = None) -> DataFrame:
+    """Per-singer word counts as stored ``singer|word<TAB>n`` lines."""
+    counts = singer_word_counts(spark, tables_dir)
+    return _write_and_read(spark, counts.select(
+        layouts.word_count_line("singer", "word", "n").alias("line")), output_dir, "word-counts")
+
+
+def top_word_tsv_lines(spark: SparkSession, tables_dir: str,
+                       output_dir: str | None = None) -> DataFrame:
+    """Top word per singer as stored ``singer<TAB>word(n)`` lines."""
+    top = top_word_per_singer(spark, tables_dir)
+    return _write_and_read(spark, top.select(
+        layouts.top_word_line("singer", "word", "n").alias("line")), output_dir, "top-words")
+
+
+def top_word_tuple_lines(spark: SparkSession, tables_dir: str,
+                         output_dir: str | None = None) -> DataFrame:
+    """Top word per singer as ``(singer,word,n)`` lines."""
+    top = top_word_per_singer(spark, tables_dir)
+    return _write_and_read(spark, top.select(
+        layouts.top_word_tuple("singer", "word", "n").alias("line")), output_dir, "top-word-tuples")
+
+
+def top_word_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``singer -> word(n)`` lines in singer order, written as ordered text parts.
+
+    The sort is a range-partitioned global sort, so no single task or the
+    driver gathers the report; the returned rows carry the same order.
+    """
+    top = top_word_per_singer(spark, tables_dir)
+    report = materialize(top.select("singer", layouts.report_line("singer", "word", "n")
+                                    .alias("line")).orderBy(F.col("singer").asc_nulls_first()))
+    sinks.write_lines(report.select("line"), output_dir or scratch_path(spark, "top-word-report"))
+    return report
+
+
+def signature_tsv_lines(spark: SparkSession, tables_dir: str,
+                        output_dir: str | None = None) -> DataFrame:
+    """Signatures as stored ``key<TAB>h1 h2 ...`` lines."""
+    sigs = song_signatures(spark, tables_dir)
+    return _write_and_read(spark, sigs.select(
+        layouts.signature_line("song_key", "hashes").alias("line")), output_dir, "signatures")
+
+
+def signature_tuple_lines(spark: SparkSession, tables_dir: str,
+                          output_dir: str | None = None) -> DataFrame:
+    """Signatures as ``(key,h1 h2 ...)`` lines."""
+    sigs = song_signatures(spark, tables_dir)
+    return _write_and_read(spark, sigs.select(
+        layouts.signature_tuple("song_key", "hashes").alias("line")), output_dir, "signature-tuples")
+
+
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _signed_rows(spark, tables_dir).select("song_key", "hashes")
+    return sim_ops.similar_row_pairs(rows, SIMILARITY_THRESHOLD)
+
+
+def pair_tsv_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Similar pairs as stored ``song<TAB>song2`` lines."""
+    return _write_and_read(spark, _pairs(spark, tables_dir).select(
+        layouts.pair_line("song", "song2").alias("line")), output_dir, "pairs")
+
+
+def pair_tuple_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Similar pairs as ``(song,song2)`` lines."""
+    return _write_and_read(spark, _pairs(spark, tables_dir).select(
+        layouts.pair_tuple("song", "song2").alias("line")), output_dir, "pair-tuples")
+
+
+def sql_top_word_per_singer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top word per singer in one SQL statement using the ``text_tokens`` function."""
+    register_functions(spark)
+    load_songs(spark, tables_dir).createOrReplaceTempView("songs")
+    return spark.sql(TOP_WORD_SQL.format(table="songs"))
+
+
+def sql_song_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text signatures in one SQL statement using the ``text_signature`` function."""
+    register_functions(spark)
+    load_songs(spark, tables_dir).createOrReplaceTempView("songs")
+    return spark.sql(SIGNATURE_SQL.format(table="songs"))
