@@ -290,3 +290,58 @@ def rows_with_partner(groups: DataFrame, pairs: DataFrame, key: str = "song_key"
     return groups.join(shared, (groups["sid"] == shared["sid_l"])
                        & groups[group_col].eqNullSafe(shared["g"])
                        & (groups[key] == shared["k"]), "left_semi")
+
+
+class CorpusIndex:
+    """A fixed corpus prepared once for repeated probe matching (for example per micro-batch).
+
+    Holds the corpus row groups, distinct signatures, per-hash value counts
+    and rarest-first prefix tokens, all materialized.  The global hash order
+    is ``(corpus frequency, hash)``, where a hash the corpus lacks has
+    frequency 0; any fixed total order keeps prefix filtering exact, so
+    probes never change the corpus side.
+    """
+
+    def __init__(self, corpus: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
+                 key: str = "song_key", hashes: str = "hashes") -> None:
+        _check_threshold(threshold)
+        self.threshold = threshold
+        self.key = key
+        self.groups = materialize(row_groups(corpus, key, hashes))
+        self.sigs = materialize(_distinct_signatures(self.groups))
+        self.counts = materialize(_value_counts(self.sigs))
+        self.freq = materialize(self.counts.groupBy("h").agg(F.count(F.lit(1)).alias("df")))
+        self.prefix = materialize(_prefix_tokens(self.sigs, self.freq, threshold))
+
+    def match(self, probe: DataFrame, hashes: str = "hashes", probe_payload: Sequence[str] = (),
+              out_key: str = "song", out_key2: str = "song2") -> DataFrame:
+        """Probe rows to corpus rows with different keys scoring above the threshold."""
+        t, key = self.threshold, self.key
+        pg = row_groups(probe, key, hashes, probe_payload)
+        left = _distinct_signatures(pg)
+        lc = _value_counts(left)
+        # Probe hashes the corpus lacks sort first (frequency 0).
+        ranked = (left.where(~F.col("rep")).select("sid", "n", F.explode("hashes").alias("h"))
+                  .join(self.freq, "h", "left").withColumn("df", F.coalesce("df", F.lit(0))))
+        pl = (ranked.groupBy("sid", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("order"))
+              .select(F.col("sid").alias("sid_l"), F.col("n").alias("n_l"),
+                      F.explode(F.slice("order", 1, _prefix_length(F.col("n"), t))).alias("e"))
+              .select("sid_l", "n_l", F.col("e.h").alias("h")))
+        pr = self.prefix.select(F.col("sid").alias("sid_r"), F.col("n").alias("n_r"), "h")
+        cand = (pl.join(pr, "h")
+                .where((F.col("sid_l") != F.col("sid_r"))
+                       & _sizes_compatible(F.col("n_l"), F.col("n_r"), t))
+                .select("sid_l", "sid_r").distinct())
+        differ = F.col("sid_l") != F.col("sid_r")
+        pairs = (_verify(cand, left, self.sigs, t)
+                 .unionByName(_count_pairs(lc.where(F.col("rep")), self.counts, differ, t))
+                 .unionByName(_count_pairs(lc.where(~F.col("rep")),
+                                           self.counts.where(F.col("rep")), differ, t))
+                 .unionByName(left.select("sid", "hashes").join(self.sigs.select("sid"), "sid")
+                              .select(F.col("sid").alias("sid_l"), F.col("sid").alias("sid_r"),
+                                      pair_score("hashes", "hashes").alias(SCORE))
+                              .where(F.col(SCORE) > t)))
+        extra = [p for p in probe_payload if p != key]
+        return _expand(pairs, pg, self.groups, key, [*extra, key], [key],
+                       [*extra, out_key], [out_key2])

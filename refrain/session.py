@@ -7,6 +7,7 @@ a lost executor then recomputes from that folder instead of from the sources.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor thread shares this machine's disk, so a
+        # local folder is a valid shared checkpoint folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="refrain-checkpoint-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) "
                            "before running jobs that materialize intermediate tables")
@@ -54,3 +60,10 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
