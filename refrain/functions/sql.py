@@ -80,7 +80,8 @@ TOP_WORD_SQL = """
 SELECT singer, min_by(word, struct(-n, word)) AS word, max(n) AS n
 FROM (
   SELECT singer, word, count(*) AS n
-  FROM {table} LATERAL VIEW explode(text_tokens(lyrics)) t AS word
+  FROM (SELECT singer, text_tokens(lyrics) AS tokens FROM {table}) t
+  LATERAL VIEW explode(tokens) x AS word
   GROUP BY singer, word
 ) counts
 GROUP BY singer
