@@ -47,6 +47,26 @@ def explode_tokens(df: DataFrame, group: str = "singer", tokens: str = "tokens",
     return df.select(F.col(group), F.explode(tokens).alias(word))
 
 
+def token_occurrences(df: DataFrame, group: str = "singer", text: str = "lyrics",
+                      min_len: int = MIN_WORD_LENGTH, stop_words: Iterable[str] = STOP_WORDS,
+                      word: str = "word") -> DataFrame:
+    """One ``(group, word)`` row per kept token, straight from the text.
+
+    The words are exploded first and filtered as rows: the length and
+    stop-word tests then run in generated code (the stop list as a hash-set
+    lookup) instead of an interpreted array lambda, and the explode's input
+    is an expression, so the optimizer infers no extra filter that would
+    normalize every text a second time before the scan's repartition.
+    """
+    stops = sorted({w for w in stop_words if len(w) >= max(min_len, 1)})
+    w = F.col(word)
+    cond = F.length(w) >= max(min_len, 1)
+    if stops:
+        cond = cond & ~w.isin(*stops)
+    return (df.select(F.col(group), F.explode(F.split(normalize(text), " ")).alias(word))
+            .where(cond))
+
+
 def word_counts(words: DataFrame, group: str = "singer", word: str = "word") -> DataFrame:
     """Occurrences per ``(group, word)`` as ``n`` (partial counts combine map-side)."""
     return words.groupBy(group, word).agg(F.count(F.lit(1)).alias("n"))

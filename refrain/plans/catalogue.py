@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from refrain.functions import layouts
 from refrain.functions.sql import SIGNATURE_SQL, TOP_WORD_SQL, register_functions
 from refrain.functions.signature import (SHINGLE_SIZE, SIGNATURE_LIMIT, SIMILARITY_THRESHOLD,
-                                         shingles)
+                                         all_shingles, shingles)
 from refrain.functions.text import normalize, song_key, tokens_of_clean
-from refrain.operators import clusters
+from refrain.operators import approximate, clusters
 from refrain.operators import signatures as sig_ops
 from refrain.operators import similarity as sim_ops
 from refrain.operators import words as word_ops
@@ -37,7 +37,7 @@ def _tokens(songs: DataFrame, min_len: int = word_ops.MIN_WORD_LENGTH) -> DataFr
 
 
 def _occurrences(songs: DataFrame) -> DataFrame:
-    return word_ops.explode_tokens(_tokens(songs.select("singer", "lyrics")))
+    return word_ops.token_occurrences(songs.select("singer", "lyrics"))
 
 
 def normalize_lyrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,3 +328,32 @@ def sql_song_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_functions(spark)
     load_songs(spark, tables_dir).createOrReplaceTempView("songs")
     return spark.sql(SIGNATURE_SQL.format(table="songs"))
+
+
+def approx_top_word_per_singer(spark: SparkSession, tables_dir: str,
+                               eps: float = approximate.TOP_WORD_EPS) -> DataFrame:
+    """Top word per singer with count error at most ``eps`` of the singer's tokens."""
+    return approximate.approx_top_words(_occurrences(load_songs(spark, tables_dir)), eps)
+
+
+def _shingle_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    songs = _tokens(load_songs(spark, tables_dir))
+    return songs.select(song_key("singer", "song").alias("song_key"),
+                        F.array_distinct(all_shingles("tokens")).alias("items"))
+
+
+def shingle_set_jaccard_pairs(spark: SparkSession, tables_dir: str,
+                              threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Row pairs whose whole-document 5-gram shingle sets have Jaccard above ``threshold``.
+
+    The exact prefix-filtered similarity join runs directly on the shingle
+    sets (strings, no cap, the last shingle included).
+    """
+    pairs = sim_ops.similar_row_pairs(_shingle_sets(spark, tables_dir), threshold, hashes="items")
+    return pairs.withColumnRenamed(sim_ops.SCORE, "jaccard")
+
+
+def minhash_lsh_similar_pairs(spark: SparkSession, tables_dir: str,
+                              threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Whole-document near-duplicate pairs found by MinHash LSH and verified exactly."""
+    return approximate.minhash_pairs(_shingle_sets(spark, tables_dir), threshold)

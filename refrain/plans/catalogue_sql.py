@@ -165,3 +165,17 @@ SINGER_SHARED_SONGS_SQL = (
     "AND singer IS DISTINCT FROM singer2) "
     "SELECT s.singer, count(*)::BIGINT AS n_rows, count(shared.rid)::BIGINT AS n_shared "
     "FROM s LEFT JOIN shared ON s.rid = shared.rid GROUP BY s.singer")
+
+# Whole-document shingle sets: every 5-token shingle, the last included, no cap.
+_SETS = (f"SELECT row_number() OVER () AS rid, {_key()} AS song_key, "
+         f"list_distinct(list_transform(range(greatest(len(tokens) - 4, 0)), "
+         f"lambda i: array_to_string(tokens[i + 1:i + 5], ' '))) AS s FROM ({_TOKENS})")
+
+SHINGLE_SET_JACCARD_PAIRS_SQL = (
+    f"WITH s AS ({_SETS}), p AS (SELECT rid, unnest(s) AS x FROM s), "
+    f"m AS (SELECT a.rid AS r1, b.rid AS r2, count(*) AS m FROM p a JOIN p b ON a.x = b.x "
+    f"WHERE a.rid <> b.rid GROUP BY a.rid, b.rid) "
+    f"SELECT s1.song_key AS song, s2.song_key AS song2, "
+    f"m.m::DOUBLE / (len(s1.s) + len(s2.s) - m.m) AS jaccard "
+    f"FROM m JOIN s s1 ON m.r1 = s1.rid JOIN s s2 ON m.r2 = s2.rid "
+    f"WHERE s1.song_key <> s2.song_key AND m.m::DOUBLE / (len(s1.s) + len(s2.s) - m.m) > 0.7")

@@ -14,7 +14,8 @@ CASES = [
         "global_top_words", "singer_vocabulary_size", "top_word_per_singer_custom_stop_list",
         "song_shingles", "song_signatures", "song_signatures_dedup", "hot_signature_hashes",
         "songs_without_signature", "conflicting_song_keys", "exact_duplicate_lyrics",
-        "similar_song_pairs", "cross_singer_similar_pairs", "singer_shared_songs")
+        "similar_song_pairs", "cross_singer_similar_pairs", "singer_shared_songs",
+        "shingle_set_jaccard_pairs")
 ] + [
     (stored, stored_sql, name) for name in (
         "parse_song_lines", "song_line_rejects", "parse_word_count_lines",

@@ -105,3 +105,31 @@ def test_pair_plan_has_no_cartesian_product_or_python(spark):
     plan = sim.similar_row_pairs(rows, 0.7)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_connected_components_equal_union_find(spark):
+    from refrain.operators.clusters import connected_components
+    rnd = random.Random(3)
+    # A made-up graph: a long chain, a star and random edges.
+    edges = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(40)]
+    edges += [("hub", f"s{i}") for i in range(10)]
+    edges += [(f"r{rnd.randint(0, 30)}", f"r{rnd.randint(0, 30)}") for _ in range(25)]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in edges:
+        if a != b:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = {n for e in edges if e[0] != e[1] for n in e}
+    comp = {}
+    for n in nodes:
+        comp.setdefault(find(n), []).append(n)
+    want = {(n, min(members), len(members)) for members in comp.values() for n in members}
+    got = connected_components(spark.createDataFrame(edges, "src string, dst string"))
+    assert {(r.node, r.label, r.size) for r in got.collect()} == want
