@@ -116,7 +116,7 @@ SONG_SIGNATURES_DEDUP_SQL = (
     f"SELECT song_key, min(hashes) AS hashes FROM ({_SIGS}) GROUP BY song_key")
 
 HOT_SIGNATURE_HASHES_SQL = (
-    f"WITH s AS (SELECT row_number() OVER () AS rid, song_key, hashes FROM ({_SIGS})), "
+    f"WITH s AS MATERIALIZED (SELECT row_number() OVER () AS rid, song_key, hashes FROM ({_SIGS})), "
     f"p AS (SELECT rid, song_key, unnest(hashes) AS hash FROM s) "
     f"SELECT hash, count(DISTINCT rid)::BIGINT AS n_rows, count(DISTINCT song_key)::BIGINT AS n_keys, "
     f"count(*)::BIGINT AS n_occurrences FROM p GROUP BY hash HAVING count(DISTINCT rid) >= 2")
@@ -142,7 +142,7 @@ EXACT_DUPLICATE_LYRICS_SQL = (
 # Row pairs through an equi-join on hash values: the number of joined
 # positions of two rows is exactly their match count m.
 _ROW_PAIRS = (
-    f"WITH s AS (SELECT row_number() OVER () AS rid, song_key, hashes, singer, song FROM ({_SIGS})), "
+    f"WITH s AS MATERIALIZED (SELECT row_number() OVER () AS rid, song_key, hashes, singer, song FROM ({_SIGS})), "
     f"p AS (SELECT rid, unnest(hashes) AS h FROM s), "
     f"m AS (SELECT a.rid AS r1, b.rid AS r2, count(*) AS m FROM p a JOIN p b ON a.h = b.h "
     f"WHERE a.rid <> b.rid GROUP BY a.rid, b.rid), "

@@ -14,10 +14,11 @@ FEED_LATEST_VERSIONS_SQL = (
 
 # Event-to-catalogue pairs through an equi-join on hash values.
 NEW_SONG_MATCHES_SQL = (
-    "WITH e AS (SELECT DISTINCT event_id, song_key, hashes FROM ("
+    "WITH e AS MATERIALIZED (SELECT DISTINCT event_id, song_key, {hashes} AS hashes FROM ("
+    + "SELECT event_id, song_key, {shingles} AS sh FROM ("
     + "SELECT event_id, (coalesce(singer, '') || '|' || coalesce(song, '')) AS song_key, "
-    + "{hashes} AS hashes FROM song_feed)), "
-    + "c AS (SELECT row_number() OVER () AS rid, song_key, hashes FROM ({catalogue})), "
+    + "{tokens} AS tokens FROM song_feed))), "
+    + "c AS MATERIALIZED (SELECT row_number() OVER () AS rid, song_key, hashes FROM ({catalogue})), "
     + "pe AS (SELECT event_id, unnest(hashes) AS h FROM e), pc AS (SELECT rid, unnest(hashes) AS h FROM c), "
     + "m AS (SELECT pe.event_id, pc.rid, count(*) AS m FROM pe JOIN pc ON pe.h = pc.h GROUP BY ALL), "
     + "sc AS (SELECT e.event_id, e.song_key AS song, c.song_key AS song2, "
@@ -25,4 +26,5 @@ NEW_SONG_MATCHES_SQL = (
     + "ELSE m.m::DOUBLE / (len(e.hashes) + len(c.hashes) - m.m) END AS jaccard_similarity "
     + "FROM m JOIN e ON m.event_id = e.event_id JOIN c ON m.rid = c.rid WHERE e.song_key <> c.song_key) "
     + "SELECT event_id, song, song2, jaccard_similarity FROM sc WHERE jaccard_similarity > 0.7"
-).format(hashes=hashes_sql(shingles_sql(tokens_sql("lyrics"))), catalogue=SONG_SIGNATURES_SQL)
+).format(hashes=hashes_sql("sh"), shingles=shingles_sql("tokens"), tokens=tokens_sql("lyrics"),
+         catalogue=SONG_SIGNATURES_SQL)

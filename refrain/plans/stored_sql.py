@@ -77,7 +77,7 @@ COMPACT_SIGNATURE_FILES_SQL = f"SELECT song_key, hashes FROM ({_ACCEPTED})"
 
 def _pairs(left_side: str, right_side: str) -> str:
     return (
-        f"WITH a AS (SELECT row_number() OVER () AS rid, * FROM ({_ACCEPTED})), "
+        f"WITH a AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM ({_ACCEPTED})), "
         f"l AS (SELECT * FROM a WHERE side = '{left_side}'), r AS (SELECT * FROM a WHERE side = '{right_side}'), "
         f"pl AS (SELECT rid, unnest(hashes) AS h FROM l), pr AS (SELECT rid, unnest(hashes) AS h FROM r), "
         f"m AS (SELECT pl.rid AS r1, pr.rid AS r2, count(*) AS m FROM pl JOIN pr ON pl.h = pr.h "
