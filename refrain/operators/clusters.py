@@ -37,16 +37,19 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                          .groupBy(F.col("src").alias("node"))
                          .agg(F.min("label").alias("nl")))
         merged = (labels.join(neighbour_min, "node", "left")
-                  .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                  .select("node", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("nl", "label")).alias("label")))
         jumped = (merged.alias("a")
-                  .join(merged.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
+                  .join(merged.select("node", "label").alias("b"),
+                        F.col("a.label") == F.col("b.node"), "left")
+                  .select(F.col("a.node").alias("node"), F.col("a.old").alias("old"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                           .alias("label")))
         jumped = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        # The previous label travels with each row, so the convergence test
+        # is a scan of the written round, not another join.
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:

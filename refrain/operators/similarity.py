@@ -82,12 +82,18 @@ def _distinct_signatures(groups: DataFrame) -> DataFrame:
 
 
 def _value_counts(sigs: DataFrame) -> DataFrame:
-    """``(sid, n, rep, h, c)``: each distinct hash of a signature with its occurrences."""
-    return (sigs.select("sid", "n", "rep", F.explode(F.transform(
+    """``(sid, n, rep, h, c)``: each distinct hash of a signature with its occurrences.
+
+    Only signatures with repeats need counting; the others hold each value once.
+    """
+    plain = sigs.where(~F.col("rep")).select("sid", "n", "rep", F.explode("hashes").alias("h"),
+                                             F.lit(1).alias("c"))
+    repeated = (sigs.where(F.col("rep")).select("sid", "n", "rep", F.explode(F.transform(
         F.array_distinct("hashes"),
         lambda v: F.struct(v.alias("h"),
                            F.size(F.filter("hashes", lambda x: x == v)).alias("c")))).alias("t"))
-            .select("sid", "n", "rep", "t.h", "t.c"))
+        .select("sid", "n", "rep", "t.h", "t.c"))
+    return plain.unionByName(repeated)
 
 
 def _prefix_tokens(sigs: DataFrame, freq: DataFrame, t: float) -> DataFrame:
