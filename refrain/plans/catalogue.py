@@ -147,30 +147,38 @@ def songs_without_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conflicting_song_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(singer, song) groups delivered with two or more distinct lyrics values.
 
-    Null lyrics count as one value.  The distinct count is planned as a
-    partial aggregation on (singer, song, lyrics), so a hot key is reduced
-    before it is shuffled.
+    Null lyrics count as one value.  Lyrics are compared through their
+    SHA-256 digests, so the distinct count shuffles 32 bytes per row instead
+    of texts that can run to 100,000 characters; it is planned as a partial
+    aggregation on (singer, song, digest), so a hot key is reduced before it
+    is shuffled.
     """
     songs = read_table(spark, tables_dir, "songs")
+    digest = F.sha2(F.col("lyrics"), 256)
     grouped = songs.groupBy("singer", "song").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        (F.count_distinct("lyrics")
+        (F.count_distinct(digest)
          + F.max(F.col("lyrics").isNull().cast("int"))).cast("bigint").alias("n_lyrics"))
     return grouped.where(F.col("n_lyrics") >= 2)
 
 
 def exact_duplicate_lyrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Song keys whose kept-token list also occurs under another song key."""
+    """Song keys whose kept-token list also occurs under another song key.
+
+    Token lists are compared through the SHA-256 digest of the list joined by
+    spaces (tokens hold no spaces, so the joined text identifies the list),
+    which keeps long lists out of the shuffles.
+    """
     songs = _tokens(load_songs(spark, tables_dir))
-    keyed = (songs.select(song_key("singer", "song").alias("song_key"), "tokens")
-             .where(F.size("tokens") > 0).distinct())
-    shared = (keyed.groupBy("tokens")
+    keyed = (songs.where(F.size("tokens") > 0)
+             .select(song_key("singer", "song").alias("song_key"),
+                     F.sha2(F.array_join("tokens", " "), 256).alias("digest"),
+                     F.size("tokens").cast("bigint").alias("n_tokens"))
+             .distinct())
+    shared = (keyed.groupBy("digest")
               .agg(F.count(F.lit(1)).alias("n_keys"), F.min("song_key").alias("canonical_key"))
               .where(F.col("n_keys") >= 2))
-    return keyed.join(shared, "tokens").select(
-        "song_key", "canonical_key", "n_keys", F.size("tokens").cast("bigint").alias("n_tokens"))
-
-
+    return keyed.join(shared, "digest").select("song_key", "canonical_key", "n_keys", "n_tokens")
 
 
 def _signed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
