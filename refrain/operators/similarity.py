@@ -43,6 +43,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.signature import SIMILARITY_THRESHOLD, pair_score, score_from_counts
+from refrain.operators.signatures import add_signature
 from refrain.session import materialize
 
 SCORE = "jaccard_similarity"
@@ -351,3 +352,10 @@ class CorpusIndex:
         extra = [p for p in probe_payload if p != key]
         return _expand(pairs, pg, self.groups, key, [*extra, key], [key],
                        [*extra, out_key], [out_key2])
+
+
+def near_duplicates(df: DataFrame, key: str = "song_key", text: str = "lyrics",
+                    threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Texts to similar row pairs: prefix signatures, materialized, then the exact join."""
+    rows = add_signature(df.select(key, text), text).select(key, "hashes")
+    return similar_row_pairs(rows, threshold, key=key)

@@ -148,3 +148,8 @@ def drop_listed_words(words: DataFrame, stop_list: DataFrame, word: str = "word"
     any size works.
     """
     return words.join(stop_list, words[word] == stop_list["stop_word"], "left_anti")
+
+
+def top_word_per_group(df: DataFrame, group: str = "singer", text: str = "lyrics") -> DataFrame:
+    """Most used kept word per group over a table of texts: ``(group, word, n)``."""
+    return argmax_per_group(word_counts(token_occurrences(df, group, text), group), group)
