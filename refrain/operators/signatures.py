@@ -6,7 +6,7 @@ reports group rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.signature import (SHINGLE_SIZE, SIGNATURE_LIMIT, running_hashes,
@@ -31,6 +31,31 @@ def add_shingles(df: DataFrame, tokens: str = "tokens", out: str = "shingles",
     return df.withColumn(out, shingles(tokens, size, limit))
 
 
+# Characters of text read before falling back to the whole text.
+OPENING_CHARS = 2048
+
+
+def signature_tokens(text: str, size: int = SHINGLE_SIZE, limit: int = SIGNATURE_LIMIT,
+                     opening: int = OPENING_CHARS) -> Column:
+    """Kept tokens sufficient for the signature, reading only a text's opening when it can.
+
+    A signature uses at most the first ``size + limit - 1`` kept tokens, and
+    only needs to know that there are at least ``size + limit``.  The opening
+    is cut at its last whitespace, so every word in it is whole and its
+    lower-casing (including a final sigma) is the same as in the full text;
+    when it yields enough tokens they are exactly the full text's leading
+    tokens, otherwise the whole text is tokenized.
+    """
+    needed = size + limit
+    t = F.col(text)
+    opening_text = F.when(F.length(t) > opening,
+                          F.regexp_extract(F.substring(t, 1, opening), r"(?s)^(.*)[ \t\r\n]", 1)
+                          ).otherwise(t)
+    head = tokens_of_clean(normalize(opening_text))
+    return F.when(F.size(head) >= needed, F.slice(head, 1, needed)).otherwise(
+        tokens_of_clean(normalize(t)))
+
+
 def add_signature(df: DataFrame, text: str = "lyrics", out: str = "hashes",
                   size: int = SHINGLE_SIZE, limit: int = SIGNATURE_LIMIT) -> DataFrame:
     """Add the prefix signature (``array<int>``) of ``text``; null text gives null.
@@ -38,7 +63,7 @@ def add_signature(df: DataFrame, text: str = "lyrics", out: str = "hashes",
     Tokens and shingles are bound to their own columns so each is computed
     once per row and the lambdas refer to plain columns.
     """
-    return (add_tokens(df, text, "_tokens")
+    return (df.withColumn("_tokens", signature_tokens(text, size, limit))
             .withColumn("_shingles", shingles("_tokens", size, limit))
             .withColumn(out, running_hashes("_shingles"))
             .drop("_tokens", "_shingles"))

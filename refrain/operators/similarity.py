@@ -169,7 +169,9 @@ def signature_pairs_between(left: DataFrame, right: DataFrame, threshold: float)
     """Pairs ``(sid_l, sid_r, score)`` from ``left`` signatures to ``right`` ones."""
     t = threshold
     lc, rc = _value_counts(left), _value_counts(right)
-    freq = (lc.select("sid", "h").unionByName(rc.select("sid", "h")).distinct()
+    # Any fixed order keeps prefix filtering exact, so a signature found on
+    # both sides may simply count twice.
+    freq = (lc.select("h").unionByName(rc.select("h"))
             .groupBy("h").agg(F.count(F.lit(1)).alias("df")))
     pl = _prefix_tokens(left, freq, t).select(F.col("sid").alias("sid_l"),
                                               F.col("n").alias("n_l"), "h")

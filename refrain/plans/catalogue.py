@@ -365,3 +365,18 @@ def minhash_lsh_similar_pairs(spark: SparkSession, tables_dir: str,
                               threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Whole-document near-duplicate pairs found by MinHash LSH and verified exactly."""
     return approximate.minhash_pairs(_shingle_sets(spark, tables_dir), threshold)
+
+
+def cluster_size_histogram(spark: SparkSession, tables_dir: str,
+                           threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """How many near-duplicate clusters there are of each size, and the keys they hold.
+
+    A catalogue-health summary: a long tail of large clusters points at
+    songs delivered over and over under different keys.
+    """
+    clusters_df = near_duplicate_clusters(spark, tables_dir, threshold)
+    per_cluster = clusters_df.groupBy("cluster_key").agg(F.first("cluster_size").alias("cluster_size"))
+    return (per_cluster.groupBy("cluster_size")
+            .agg(F.count(F.lit(1)).alias("n_clusters"))
+            .select("cluster_size", "n_clusters",
+                    (F.col("cluster_size") * F.col("n_clusters")).alias("n_keys")))

@@ -133,3 +133,11 @@ def test_connected_components_equal_union_find(spark):
     want = {(n, min(members), len(members)) for members in comp.values() for n in members}
     got = connected_components(spark.createDataFrame(edges, "src string, dst string"))
     assert {(r.node, r.label, r.size) for r in got.collect()} == want
+
+
+def test_cluster_histogram_adds_up(spark, small_dir):
+    from refrain.plans import catalogue
+    clusters = catalogue.near_duplicate_clusters(spark, small_dir)
+    hist = catalogue.cluster_size_histogram(spark, small_dir).collect()
+    assert sum(r.n_keys for r in hist) == clusters.count()
+    assert all(r.cluster_size >= 2 for r in hist)
