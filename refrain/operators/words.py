@@ -92,6 +92,49 @@ def rank_within_group(counts: DataFrame, group: str = "singer", word: str = "wor
     return counts.withColumn(out, F.row_number().over(w))
 
 
+def rank_within_group_spread(counts: DataFrame, group: str = "singer", word: str = "word",
+                             n: str = "n", out: str = "rank",
+                             partitions: int | None = None) -> DataFrame:
+    """Like ``rank_within_group``, but a group with a huge vocabulary is ranked by many tasks.
+
+    Rows are range-partitioned in rank order, so a large group spans several
+    partitions.  Each task ranks its own slice of a group (a window over
+    (partition, group), which shuffles evenly), and a per-partition boundary
+    table, one row per partition, gives each slice the number of the group's
+    rows in earlier partitions.  Only a partition's first group can continue
+    from earlier partitions, so the offsets table has at most one row per
+    partition and is broadcast.
+    """
+    spark = counts.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    gkey = F.struct(F.col(group).isNotNull().alias("present"), F.col(group).alias("g"))
+    ordered = (counts.repartitionByRange(parts, F.col(group).asc_nulls_first(), F.col(n).desc(),
+                                         F.col(word).asc())
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_gkey", gkey))
+    local_w = Window.partitionBy("_pid", "_gkey").orderBy(F.col(n).desc(), F.col(word).asc())
+    local = ordered.withColumn("_local", F.row_number().over(local_w))
+    # One row per partition: its first group, and its last group with that
+    # group's row count in the partition.
+    bounds = local.groupBy("_pid").agg(
+        F.min("_gkey").alias("_first"),
+        F.max(F.struct("_gkey", "_local")).alias("_last"))
+    spans = bounds.select("_pid", "_first", F.col("_last._gkey").alias("_lastkey"),
+                          F.col("_last._local").alias("_lastn"))
+    earlier = Window.partitionBy("_lastkey").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.withColumn("_before", F.coalesce(F.sum("_lastn").over(earlier), F.lit(0)))
+    # Rows of group g carried into partition p: everything g held in the
+    # partitions before p, which all end with g when g continues into p.
+    prev_last = Window.orderBy("_pid")
+    offsets = (carried.withColumn("_prev_key", F.lag("_lastkey").over(prev_last))
+               .withColumn("_prev_total", F.lag(F.col("_before") + F.col("_lastn")).over(prev_last))
+               .where(F.col("_prev_key") == F.col("_first"))
+               .select("_pid", F.col("_first").alias("_gkey"), F.col("_prev_total").alias("_offset")))
+    ranked = local.join(F.broadcast(offsets), ["_pid", "_gkey"], "left")
+    return ranked.select(*counts.columns,
+                         (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int").alias(out))
+
+
 def top_k_per_group(counts: DataFrame, k: int, group: str = "singer", word: str = "word",
                     n: str = "n", out: str = "rank") -> DataFrame:
     """The ``k`` best words per group with their ranks.

@@ -78,8 +78,12 @@ def top_word_per_singer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_rank_per_singer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank of every kept word within its singer by count descending, then word."""
-    return word_ops.rank_within_group(singer_word_counts(spark, tables_dir))
+    """Rank of every kept word within its singer by count descending, then word.
+
+    Ranked by range slices, so a singer with a huge vocabulary is not ranked
+    by a single task.
+    """
+    return word_ops.rank_within_group_spread(singer_word_counts(spark, tables_dir))
 
 
 def top_k_words_per_singer(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:

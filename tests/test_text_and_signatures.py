@@ -105,3 +105,18 @@ def test_scores(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in SCORES], "a array<int>, b array<int>")
     got = [r.s for r in df.select(pair_score("a", "b").alias("s")).collect()]
     assert got == [s for _, _, s in SCORES]
+
+
+def test_spread_rank_equals_window_rank(spark):
+    import random
+    rnd = random.Random(5)
+    # Made-up counts: one group far larger than the rest, a null and an empty group.
+    rows = [("hot", f"w{i}", rnd.randint(1, 40)) for i in range(1500)]
+    rows += [(f"g{j}", f"w{i}", rnd.randint(1, 4)) for j in range(20) for i in range(rnd.randint(1, 30))]
+    rows += [(None, "a", 3), (None, "b", 3), ("", "c", 1)]
+    counts = spark.createDataFrame(rows, "singer string, word string, n bigint")
+    want = sorted(map(tuple, word_ops.rank_within_group(counts).collect()), key=repr)
+    for parts in (1, 4, 9):
+        got = sorted(map(tuple, word_ops.rank_within_group_spread(counts, partitions=parts).collect()),
+                     key=repr)
+        assert got == want
