@@ -35,25 +35,33 @@ def add_shingles(df: DataFrame, tokens: str = "tokens", out: str = "shingles",
 OPENING_CHARS = 2048
 
 
-def signature_tokens(text: str, size: int = SHINGLE_SIZE, limit: int = SIGNATURE_LIMIT,
-                     opening: int = OPENING_CHARS) -> Column:
-    """Kept tokens sufficient for the signature, reading only a text's opening when it can.
+def _opening(text: str, opening: int) -> Column:
+    t = F.col(text)
+    return F.when(F.length(t) > opening,
+                  F.regexp_extract(F.substring(t, 1, opening), r"(?s)^(.*)[ \t\r\n]", 1)
+                  ).otherwise(t)
+
+
+def add_signature_tokens(df: DataFrame, text: str = "lyrics", out: str = "tokens",
+                         size: int = SHINGLE_SIZE, limit: int = SIGNATURE_LIMIT,
+                         opening: int = OPENING_CHARS) -> DataFrame:
+    """Add the kept tokens a signature needs, reading only a text's opening when it can.
 
     A signature uses at most the first ``size + limit - 1`` kept tokens, and
     only needs to know that there are at least ``size + limit``.  The opening
     is cut at its last whitespace, so every word in it is whole and its
     lower-casing (including a final sigma) is the same as in the full text;
     when it yields enough tokens they are exactly the full text's leading
-    tokens, otherwise the whole text is tokenized.
+    tokens, otherwise the whole text is tokenized.  The opening's tokens are
+    bound to their own column so they are computed once.
     """
     needed = size + limit
-    t = F.col(text)
-    opening_text = F.when(F.length(t) > opening,
-                          F.regexp_extract(F.substring(t, 1, opening), r"(?s)^(.*)[ \t\r\n]", 1)
-                          ).otherwise(t)
-    head = tokens_of_clean(normalize(opening_text))
-    return F.when(F.size(head) >= needed, F.slice(head, 1, needed)).otherwise(
-        tokens_of_clean(normalize(t)))
+    head = df.withColumn("_head", tokens_of_clean(normalize(_opening(text, opening))))
+    # A text no longer than the opening was tokenized whole already.
+    return (head.withColumn(out, F.when(F.size("_head") >= needed, F.slice("_head", 1, needed))
+                            .when(F.length(text) <= opening, F.col("_head"))
+                            .otherwise(tokens_of_clean(normalize(text))))
+            .drop("_head"))
 
 
 def add_signature(df: DataFrame, text: str = "lyrics", out: str = "hashes",
@@ -63,7 +71,7 @@ def add_signature(df: DataFrame, text: str = "lyrics", out: str = "hashes",
     Tokens and shingles are bound to their own columns so each is computed
     once per row and the lambdas refer to plain columns.
     """
-    return (df.withColumn("_tokens", signature_tokens(text, size, limit))
+    return (add_signature_tokens(df, text, "_tokens", size, limit)
             .withColumn("_shingles", shingles("_tokens", size, limit))
             .withColumn(out, running_hashes("_shingles"))
             .drop("_tokens", "_shingles"))

@@ -91,7 +91,7 @@ def test_running_hashes_match_java_string_hash(spark):
         for ch in s.encode("utf-16-le").decode("utf-16-le"):
             h = (31 * h + ord(ch)) & 0xFFFFFFFF
         return h - (1 << 32) if h >= (1 << 31) else h
-    sh = ["über straße", "été ﬂame", "ωμέγα"]
+    sh = ["über straße", "été ﬂame", "ωμέγα", "q" * 1500 + " tail", "end"]
     got = spark.createDataFrame([(sh,)], "s array<string>").select(running_hashes("s").alias("h")).first().h
     assert got == [java_hash("".join(sh[:i + 1])) for i in range(len(sh))]
 
