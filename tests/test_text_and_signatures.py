@@ -120,3 +120,23 @@ def test_spread_rank_equals_window_rank(spark):
         got = sorted(map(tuple, word_ops.rank_within_group_spread(counts, partitions=parts).collect()),
                      key=repr)
         assert got == want
+
+
+def test_opening_shortcut_equals_full_tokenization(spark):
+    import random
+    from refrain.functions.text import kept_tokens
+    rnd = random.Random(9)
+    # Made-up long texts: Greek capitals ending in sigma, apostrophes and
+    # stop words, placed so that words straddle the 2048-character opening.
+    vocab = ["ΟΔΟΣ", "ΚΟΣΜΟΣ'", "the", "and", "über", "don't", "ΣΑΣ.", "word", "ab", "ΑΣ'Β"]
+    docs = []
+    for i in range(12):
+        pad = "x " * rnd.randint(900, 1030)
+        words = " ".join(rnd.choice(vocab) for _ in range(rnd.randint(5, 400)))
+        docs.append((i, pad + words if i % 2 else words + " " + pad))
+    docs.append((99, "the " * 700 + "ΟΔΟΣ " * 60))
+    df = spark.createDataFrame(docs, "i int, text string")
+    got = {r.i: r.hashes for r in sig_ops.add_signature(df, "text").collect()}
+    full = df.select("i", running_hashes(shingles(kept_tokens("text"))).alias("h"))
+    want = {r.i: r.h for r in full.collect()}
+    assert got == want
