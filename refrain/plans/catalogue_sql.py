@@ -179,3 +179,46 @@ SHINGLE_SET_JACCARD_PAIRS_SQL = (
     f"m.m::DOUBLE / (len(s1.s) + len(s2.s) - m.m) AS jaccard "
     f"FROM m JOIN s s1 ON m.r1 = s1.rid JOIN s s2 ON m.r2 = s2.rid "
     f"WHERE s1.song_key <> s2.song_key AND m.m::DOUBLE / (len(s1.s) + len(s2.s) - m.m) > 0.7")
+
+
+def _safe(x: str) -> str:
+    return f"regexp_replace(coalesce({x}, ''), '[\\t\\r\\n]', ' ', 'g')"
+
+
+def _hash_text(x: str) -> str:
+    return f"coalesce(array_to_string(list_transform({x}, lambda v: v::VARCHAR), ' '), '')"
+
+
+WORD_COUNT_TSV_LINES_SQL = (
+    f"SELECT {_safe('singer')} || '|' || word || chr(9) || n::VARCHAR AS line FROM ({_COUNTS})")
+
+TOP_WORD_TSV_LINES_SQL = (
+    f"SELECT {_safe('singer')} || chr(9) || word || '(' || n::VARCHAR || ')' AS line "
+    f"FROM ({TOP_WORD_PER_SINGER_SQL})")
+
+TOP_WORD_TUPLE_LINES_SQL = (
+    f"SELECT '(' || {_safe('singer')} || ',' || word || ',' || n::VARCHAR || ')' AS line "
+    f"FROM ({TOP_WORD_PER_SINGER_SQL})")
+
+TOP_WORD_REPORT_SQL = (
+    f"SELECT singer, {_safe('singer')} || ' -> ' || word || '(' || n::VARCHAR || ')' AS line "
+    f"FROM ({TOP_WORD_PER_SINGER_SQL}) ORDER BY singer NULLS FIRST")
+
+SIGNATURE_TSV_LINES_SQL = (
+    f"SELECT {_safe('song_key')} || chr(9) || {_hash_text('hashes')} AS line FROM ({SONG_SIGNATURES_SQL})")
+
+SIGNATURE_TUPLE_LINES_SQL = (
+    f"SELECT '(' || {_safe('song_key')} || ',' || {_hash_text('hashes')} || ')' AS line "
+    f"FROM ({SONG_SIGNATURES_SQL})")
+
+PAIR_TSV_LINES_SQL = (
+    f"SELECT {_safe('song')} || chr(9) || {_safe('song2')} AS line FROM ({SIMILAR_SONG_PAIRS_SQL})")
+
+PAIR_TUPLE_LINES_SQL = (
+    f"SELECT '(' || {_safe('song')} || ',' || {_safe('song2')} || ')' AS line FROM ({SIMILAR_SONG_PAIRS_SQL})")
+
+SQL_TOP_WORD_PER_SINGER_SQL = TOP_WORD_PER_SINGER_SQL
+
+SQL_SONG_SIGNATURES_SQL = (
+    f"SELECT song_key, CASE WHEN hashes IS NULL THEN NULL ELSE {_hash_text('hashes')} END AS signature "
+    f"FROM ({SONG_SIGNATURES_SQL})")

@@ -28,3 +28,14 @@ NEW_SONG_MATCHES_SQL = (
     + "SELECT event_id, song, song2, jaccard_similarity FROM sc WHERE jaccard_similarity > 0.7"
 ).format(hashes=hashes_sql("sh"), shingles=shingles_sql("tokens"), tokens=tokens_sql("lyrics"),
          catalogue=SONG_SIGNATURES_SQL)
+
+# Catalogue signatures with the feed's latest versions merged in by key.
+CATALOGUE_SIGNATURE_UPSERT_SQL = (
+    "WITH f AS MATERIALIZED (SELECT song_key, event_id, {hashes} AS hashes FROM ("
+    + "SELECT song_key, event_id, {shingles} AS sh FROM ("
+    + "SELECT song_key, event_id, {tokens} AS tokens FROM ({latest})))), "
+    + "t AS (SELECT song_key, hashes, NULL::BIGINT AS event_id FROM ({catalogue})) "
+    + "SELECT song_key, hashes, event_id FROM t WHERE song_key NOT IN (SELECT song_key FROM f) "
+    + "UNION ALL SELECT song_key, hashes, event_id FROM f"
+).format(hashes=hashes_sql("sh"), shingles=shingles_sql("tokens"), tokens=tokens_sql("lyrics"),
+         latest=FEED_LATEST_VERSIONS_SQL, catalogue=SONG_SIGNATURES_SQL)
