@@ -15,7 +15,9 @@ CASES = [
         "song_shingles", "song_signatures", "song_signatures_dedup", "hot_signature_hashes",
         "songs_without_signature", "conflicting_song_keys", "exact_duplicate_lyrics",
         "similar_song_pairs", "cross_singer_similar_pairs", "singer_shared_songs",
-        "shingle_set_jaccard_pairs")
+        "shingle_set_jaccard_pairs", "word_count_tsv_lines", "top_word_tsv_lines",
+        "top_word_tuple_lines", "top_word_report", "signature_tsv_lines", "signature_tuple_lines",
+        "pair_tsv_lines", "pair_tuple_lines", "sql_top_word_per_singer", "sql_song_signatures")
 ] + [
     (stored, stored_sql, name) for name in (
         "parse_song_lines", "song_line_rejects", "parse_word_count_lines",
@@ -23,7 +25,8 @@ CASES = [
         "unpack_signature_lines", "signature_line_rejects", "similar_pairs_from_signature_files",
         "scored_pair_tuple_lines", "similar_pairs_probe_corpus", "compact_signature_files",
         "sql_similar_pairs")
-] + [(feed, feed_sql, name) for name in ("feed_distinct_events", "feed_latest_versions", "new_song_matches")]
+] + [(feed, feed_sql, name) for name in ("feed_distinct_events", "feed_latest_versions", "new_song_matches",
+                                                       "catalogue_signature_upsert")]
 
 
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
