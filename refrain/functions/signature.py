@@ -95,7 +95,7 @@ def pair_score(a: Column | str, b: Column | str) -> Column:
 
 
 # A signed 32-bit decimal: optional sign, digits (leading zeros allowed).
-INT32_TEXT = r"^[+-]?[0-9]+$"
+INT32_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def hash_pieces(text: Column | str) -> Column:

@@ -46,7 +46,7 @@ def remove_short_words(df: DataFrame, tokens: str = "tokens",
 
 def split_key(df: DataFrame, key: str = "key", group: str = "singer", word: str = "word") -> DataFrame:
     """Split a ``group|word`` key at its last ``|`` into two columns."""
-    pattern = r"(?s)^(.*)\|([^|]*)$"
+    pattern = r"(?s)\A(.*)\|([^|]*)\z"
     return (df.withColumn(group, F.regexp_extract(key, pattern, 1))
             .withColumn(word, F.regexp_extract(key, pattern, 2)))
 

@@ -24,7 +24,7 @@ PACK_SEPARATOR = "SECTION_BREAK"
 
 def records(lines: DataFrame, packed: bool, line: str = "line") -> DataFrame:
     """``(path, line_no, pos, record)``: one row per record, ``pos`` 1-based."""
-    text = F.regexp_replace(F.col(line), "\r$", "")
+    text = F.regexp_replace(F.col(line), "\r\\z", "")
     if packed:
         return (lines.select("path", "line_no",
                              F.posexplode(F.split(text, PACK_SEPARATOR, -1)).alias("p", "record"))

@@ -22,14 +22,14 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     tab = F.instr(line, "\t")
     key = F.substring(line, 1, tab - 1)
     count_text = F.substring(line, tab + 1, 1 << 30)
-    count = F.when(count_text.rlike("^[0-9]+$"), count_text.try_cast("bigint"))
+    count = F.when(count_text.rlike("\\A[0-9]+\\z"), count_text.try_cast("bigint"))
     reason = (F.when(tab == 0, F.lit("no_tab"))
               .when(~key.contains("|"), F.lit("no_separator"))
               .when(count.isNull(), F.lit("bad_count")))
     return lines.select(
         "*",
-        F.regexp_extract(key, r"(?s)^(.*)\|([^|]*)$", 1).alias("singer"),
-        F.regexp_extract(key, r"(?s)^(.*)\|([^|]*)$", 2).alias("word"),
+        F.regexp_extract(key, r"(?s)\A(.*)\|([^|]*)\z", 1).alias("singer"),
+        F.regexp_extract(key, r"(?s)\A(.*)\|([^|]*)\z", 2).alias("word"),
         count.alias("n"), reason.alias("reason"))
 
 
