@@ -136,6 +136,14 @@ def _count_pairs(lt: DataFrame, rt: DataFrame, cond: Column, t: float) -> DataFr
             .where(F.col(SCORE) > t))
 
 
+def _has_repeats(sigs: DataFrame) -> bool:
+    """Whether any signature repeats a value (a small job over the signatures).
+
+    Plans for data without repeats then carry no exact-count branch.
+    """
+    return sigs.where(F.col("rep")).limit(1).count() > 0
+
+
 def signature_pairs(sigs: DataFrame, threshold: float) -> DataFrame:
     """All ordered pairs ``(sid_l, sid_r, score)`` of distinct signatures above threshold.
 
@@ -152,12 +160,12 @@ def signature_pairs(sigs: DataFrame, threshold: float) -> DataFrame:
             .where((F.col("sid_l") < F.col("sid_r"))
                    & _sizes_compatible(F.col("n_l"), F.col("n_r"), t))
             .select("sid_l", "sid_r").distinct())
-    plain = _verify(cand, sigs, sigs, t)
-    rep_rows = counts.where(F.col("rep"))
-    repeated = _count_pairs(rep_rows, counts,
-                            (F.col("sid_l") != F.col("sid_r"))
-                            & (~F.col("rep_r") | (F.col("sid_l") < F.col("sid_r"))), t)
-    one_way = plain.unionByName(repeated)
+    one_way = _verify(cand, sigs, sigs, t)
+    if _has_repeats(sigs):
+        rep_rows = counts.where(F.col("rep"))
+        one_way = one_way.unionByName(_count_pairs(
+            rep_rows, counts,
+            (F.col("sid_l") != F.col("sid_r")) & (~F.col("rep_r") | (F.col("sid_l") < F.col("sid_r"))), t))
     mirrored = one_way.select(F.col("sid_r").alias("sid_l"), F.col("sid_l").alias("sid_r"), SCORE)
     self_pairs = (sigs.select(F.col("sid").alias("sid_l"), F.col("sid").alias("sid_r"),
                               pair_score("hashes", "hashes").alias(SCORE))
@@ -181,15 +189,18 @@ def signature_pairs_between(left: DataFrame, right: DataFrame, threshold: float)
             .where((F.col("sid_l") != F.col("sid_r"))
                    & _sizes_compatible(F.col("n_l"), F.col("n_r"), t))
             .select("sid_l", "sid_r").distinct())
-    plain = _verify(cand, left, right, t)
+    pairs = _verify(cand, left, right, t)
     differ = F.col("sid_l") != F.col("sid_r")
-    rep_left = _count_pairs(lc.where(F.col("rep")), rc, differ, t)
-    rep_right = _count_pairs(lc.where(~F.col("rep")), rc.where(F.col("rep")), differ, t)
+    if _has_repeats(left):
+        pairs = pairs.unionByName(_count_pairs(lc.where(F.col("rep")), rc, differ, t))
+    if _has_repeats(right):
+        pairs = pairs.unionByName(_count_pairs(lc.where(~F.col("rep")), rc.where(F.col("rep")),
+                                               differ, t))
     same = (left.select("sid", "hashes").join(right.select("sid"), "sid")
             .select(F.col("sid").alias("sid_l"), F.col("sid").alias("sid_r"),
                     pair_score("hashes", "hashes").alias(SCORE))
             .where(F.col(SCORE) > t))
-    return plain.unionByName(rep_left).unionByName(rep_right).unionByName(same)
+    return pairs.unionByName(same)
 
 
 def row_groups(rows: DataFrame, key: str, hashes: str, payload: Sequence[str] = ()) -> DataFrame:
