@@ -136,6 +136,11 @@ def _count_pairs(lt: DataFrame, rt: DataFrame, cond: Column, t: float) -> DataFr
             .where(F.col(SCORE) > t))
 
 
+def _self_score() -> Column:
+    """Score of a signature against itself: 1.0 without repeats, else counted."""
+    return F.when(F.col("rep"), pair_score("hashes", "hashes")).otherwise(F.lit(1.0))
+
+
 def _has_repeats(sigs: DataFrame) -> bool:
     """Whether any signature repeats a value (a small job over the signatures).
 
@@ -168,7 +173,7 @@ def signature_pairs(sigs: DataFrame, threshold: float) -> DataFrame:
             (F.col("sid_l") != F.col("sid_r")) & (~F.col("rep_r") | (F.col("sid_l") < F.col("sid_r"))), t))
     mirrored = one_way.select(F.col("sid_r").alias("sid_l"), F.col("sid_l").alias("sid_r"), SCORE)
     self_pairs = (sigs.select(F.col("sid").alias("sid_l"), F.col("sid").alias("sid_r"),
-                              pair_score("hashes", "hashes").alias(SCORE))
+                              _self_score().alias(SCORE))
                   .where(F.col(SCORE) > t))
     return one_way.unionByName(mirrored).unionByName(self_pairs)
 
@@ -196,9 +201,9 @@ def signature_pairs_between(left: DataFrame, right: DataFrame, threshold: float)
     if _has_repeats(right):
         pairs = pairs.unionByName(_count_pairs(lc.where(~F.col("rep")), rc.where(F.col("rep")),
                                                differ, t))
-    same = (left.select("sid", "hashes").join(right.select("sid"), "sid")
+    same = (left.select("sid", "hashes", "rep").join(right.select("sid"), "sid")
             .select(F.col("sid").alias("sid_l"), F.col("sid").alias("sid_r"),
-                    pair_score("hashes", "hashes").alias(SCORE))
+                    _self_score().alias(SCORE))
             .where(F.col(SCORE) > t))
     return pairs.unionByName(same)
 
@@ -358,9 +363,9 @@ class CorpusIndex:
                  .unionByName(_count_pairs(lc.where(F.col("rep")), self.counts, differ, t))
                  .unionByName(_count_pairs(lc.where(~F.col("rep")),
                                            self.counts.where(F.col("rep")), differ, t))
-                 .unionByName(left.select("sid", "hashes").join(self.sigs.select("sid"), "sid")
+                 .unionByName(left.select("sid", "hashes", "rep").join(self.sigs.select("sid"), "sid")
                               .select(F.col("sid").alias("sid_l"), F.col("sid").alias("sid_r"),
-                                      pair_score("hashes", "hashes").alias(SCORE))
+                                      _self_score().alias(SCORE))
                               .where(F.col(SCORE) > t)))
         extra = [p for p in probe_payload if p != key]
         return _expand(pairs, pg, self.groups, key, [*extra, key], [key],
