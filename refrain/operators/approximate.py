@@ -17,7 +17,6 @@ can miss pairs but never reports a false one or an estimated score.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
