@@ -33,13 +33,20 @@ _PRIME = 2147483647
 
 def _local_frequent(eps: float, group: str, word: str):
     def summarize(batches):
-        frames = [b for b in batches]
-        if not frames:
+        # Counts are folded batch by batch, so memory follows the partition's
+        # distinct (group, word) pairs, not its token rows.
+        keys = [group, word]
+        counts = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            part = pdf.groupby(keys, dropna=False, sort=False).size().rename("n").reset_index()
+            if counts is not None:
+                part = (pd.concat([counts, part], ignore_index=True)
+                        .groupby(keys, dropna=False, sort=False)["n"].sum().reset_index())
+            counts = part
+        if counts is None:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        counts = pdf.groupby([group, word], dropna=False, sort=False).size().rename("n").reset_index()
         sizes = counts.groupby(group, dropna=False, sort=False)["n"].transform("sum")
         best = counts.groupby(group, dropna=False, sort=False)["n"].transform("max")
         keep = (counts["n"] > eps * sizes) | (counts["n"] == best)
