@@ -43,6 +43,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read that table.
+
+    For loops: unlike a checkpoint, the table brings no constraints of earlier
+    steps into the next plan, and its size is known to the planner.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has cores.
 

@@ -135,6 +135,18 @@ def test_connected_components_equal_union_find(spark):
     assert {(r.node, r.label, r.size) for r in got.collect()} == want
 
 
+def test_long_shuffled_chain_is_one_component_in_few_steps(spark, monkeypatch):
+    from refrain.operators import clusters
+    steps = []
+    written = clusters.stored
+    monkeypatch.setattr(clusters, "stored", lambda df: steps.append(1) or written(df))
+    names = list(range(1000))
+    random.Random(7).shuffle(names)
+    labels = clusters.component_labels(spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long"))
+    assert {(r.node, r.label) for r in labels.collect()} == {(n, 0) for n in names}
+    assert len(steps) <= 60
+
+
 def test_cluster_histogram_adds_up(spark, small_dir):
     from refrain.plans import catalogue
     clusters = catalogue.near_duplicate_clusters(spark, small_dir)
