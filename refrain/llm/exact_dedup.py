@@ -17,7 +17,7 @@ from refrain.llm.columns import ascii_lower, whole_text
 from refrain.session import scratch_path
 
 #: Where a row was read: the content locator kept in the state.
-PLACE = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+PLACE = "struct(_metadata.file_path as file, _metadata.row_index as row)"
 
 ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -67,7 +67,7 @@ def exact_duplicates(spark: SparkSession, path: str, text: str = "text", id: str
     state; without one it is a new folder under the checkpoint folder.
     """
     last = update_digest_state(spark, path, state or scratch_path(spark, "digests"), text, id)
-    rows = spark.read.parquet(path).select(F.col(id).alias("id"), PLACE.alias("place"),
+    rows = spark.read.parquet(path).select(F.col(id).alias("id"), F.expr(PLACE).alias("place"),
                                            ascii_lower(whole_text(text)).alias("text"))
     found = (rows.select("id", "place", F.unhex(F.sha2("text", 256)).alias("digest"))
              .join(last, "digest")
