@@ -28,6 +28,8 @@ PARTS = 1024
 
 def whole_shares(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
     """Blocks per period for each source: at least one, together the period."""
+    if not weights:
+        return {}
     period = max(period, 4 * len(weights))
     total = sum(weights.values())
     exact = {k: w / total * period for k, w in weights.items()}
