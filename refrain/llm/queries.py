@@ -59,7 +59,7 @@ def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return stored.mapInPandas(checked, f"doc_id {key}, start long, n_tokens long, ids_crc32 long")
 
 
-def _quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def with_quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``held_out`` and ``score``; a fifth of the ids never takes part in a fit."""
     held_out = lambda: F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     model = quality.fit_quality(docs, labels.where(~held_out()))
@@ -68,7 +68,7 @@ def _quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's probability of good quality, and whether it is good enough to keep."""
-    scored = _quality_scores(read_table(spark, tables, "documents").select("doc_id", "text"), read_table(spark, tables, "labels"))
+    scored = with_quality_scores(read_table(spark, tables, "documents").select("doc_id", "text"), read_table(spark, tables, "labels"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
