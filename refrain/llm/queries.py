@@ -76,7 +76,9 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's personal data: counts by kind, and where the spans are."""
     found = personal_data.find_personal_data(read_table(spark, tables, "documents").select("doc_id", "text"), name="found")
     base = F.filter("found", lambda x: x["kind"].isin(*personal_data.BASE))
-    counts = [F.size(F.filter("found", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE]
+    kinds = F.transform("found", lambda x: x["kind"])
+    counts = [F.size(kinds).cast("long") - F.size(F.array_remove(kinds, k)) for k in personal_data.BASE]
+    counts = [n.cast("long").alias(f"n_{k}") for n, k in zip(counts, personal_data.BASE)]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_as_text(base), 256).alias("base_sha256"),
                         personal_data.spans_as_text(F.col("found")).alias("spans"))
 
