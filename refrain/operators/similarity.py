@@ -216,20 +216,33 @@ def row_groups(rows: DataFrame, key: str, hashes: str, payload: Sequence[str] =
             .withColumn("sid", content_id("hashes")))
 
 
+#: Copies of a row that are expanded at once on each side of a pair.
+COPIES = 1024
+
+
+def _blocks(groups: DataFrame, side: str) -> DataFrame:
+    """The groups in blocks of at most ``COPIES`` copies, ``_n_<side>`` in each."""
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("cnt") - 1) / COPIES)))
+    return groups.withColumn(f"_block_{side}", block).withColumn(
+        f"_n_{side}", F.least(F.lit(COPIES), F.col("cnt") - F.col(f"_block_{side}") * COPIES).cast("int"))
+
+
 def _expand(pairs: DataFrame, lg: DataFrame, rg: DataFrame, key: str,
             left_cols: Sequence[str], right_cols: Sequence[str],
             left_names: Sequence[str], right_names: Sequence[str]) -> DataFrame:
-    l = lg.select(F.col("sid").alias("sid_l"), F.col("cnt").alias("cnt_l"),
-                  F.col(key).alias("_key_l"),
-                  *[F.col(c).alias(n) for c, n in zip(left_cols, left_names)])
-    r = rg.select(F.col("sid").alias("sid_r"), F.col("cnt").alias("cnt_r"),
-                  F.col(key).alias("_key_r"),
-                  *[F.col(c).alias(n) for c, n in zip(right_cols, right_names)])
+    """One row per pair of input rows; large groups are dealt to many tasks in blocks."""
+    l = _blocks(lg, "l").select(F.col("sid").alias("sid_l"), "_block_l", "_n_l",
+                                F.col(key).alias("_key_l"),
+                                *[F.col(c).alias(n) for c, n in zip(left_cols, left_names)])
+    r = _blocks(rg, "r").select(F.col("sid").alias("sid_r"), "_block_r", "_n_r",
+                                F.col(key).alias("_key_r"),
+                                *[F.col(c).alias(n) for c, n in zip(right_cols, right_names)])
     joined = (pairs.join(l, "sid_l").join(r, "sid_r")
               .where(F.col("_key_l") != F.col("_key_r")))
-    times = F.col("cnt_l") * F.col("cnt_r")
-    return (joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
-            .select(*left_names, *right_names, SCORE))
+    dealt = joined.repartition("sid_l", "sid_r", "_key_l", "_key_r", "_block_l", "_block_r")
+    for side in ("l", "r"):
+        dealt = dealt.withColumn(f"_copy_{side}", F.explode(F.array_repeat(F.lit(0), F.col(f"_n_{side}"))))
+    return dealt.select(*left_names, *right_names, SCORE)
 
 
 def similar_row_pairs(rows: DataFrame, threshold: float = SIMILARITY_THRESHOLD,

@@ -53,6 +53,15 @@ def test_self_join_equals_brute_force(spark):
         assert got == bag(brute_pairs(rows, t)), t
 
 
+def test_pairs_of_very_many_copies_expand(spark):
+    groups = spark.createDataFrame([("a", 1, 50_000), ("b", 1, 50_000)], "song_key string, sid int, cnt long")
+    pairs = spark.createDataFrame([(1, 1, 1.0)], f"sid_l int, sid_r int, {sim.SCORE} double")
+    got = sim._expand(pairs, groups, groups, "song_key", ["song_key"], ["song_key"], ["song"], ["song2"]).take(3)
+    assert len(got) == 3 and all(r.song != r.song2 for r in got)
+    few = groups.withColumn("cnt", F.when(F.col("song_key") == "a", 1025).otherwise(3).cast("long"))
+    assert sim._expand(pairs, few, few, "song_key", ["song_key"], ["song_key"], ["song"], ["song2"]).count() == 2 * 3 * 1025
+
+
 def test_probe_corpus_equals_brute_force(spark):
     rows = made_up_signatures(11)
     probe, corpus = rows[::3], rows
