@@ -3,10 +3,11 @@
 Only how many pieces there are of each length matters for how well they pack.  A
 linear program over that histogram asks how often to use each configuration, a set of
 lengths that fits one sequence.  Multiplicative weights solve it: each length has a
-price, a knapsack table finds the configuration of the highest price, and lengths that
-were served grow cheaper.  The fractions are rounded down, what is left over is packed
-best fit, and each piece finds its sequence by its rank among those of its length.
-The program's size depends on the sequence length alone, never on the corpus.
+price that falls as its pieces are served, and a knapsack table finds for every length
+the dearest configuration that holds it.  This goes on until hardly a piece of any length
+is left; those are packed best fit.  Where best fit alone needs fewer sequences for the
+whole histogram, its plan is taken.  Each piece finds its sequence by its rank among
+those of its length.  The program's size depends on the sequence length, not on the corpus.
 """
 
 from __future__ import annotations
@@ -24,51 +25,70 @@ from pyspark.sql import functions as F
 from refrain.llm.word_tokens import encoder
 from refrain.session import stored
 
-#: Steps of the multiplicative weights; each solves one knapsack.
-STEPS = 150
+#: Share of a length's pieces that the weights may leave to best fit.
+TOLERANCE = 0.001
+
+#: How much serving a length lowers its price, how far below the highest price a
+#: configuration may be, and the share of a length's pieces that it serves at once.
+FALL, NEAR, SHARE = 0.05, 0.01, 0.1
 
 Configuration = tuple[int, ...]
 
 
-def best_configuration(prices: np.ndarray, counts: np.ndarray) -> Configuration:
-    """Lengths of the highest total price that fit one sequence; prices[n] is that of length n."""
-    capacity = len(prices) - 1
-    offered = np.flatnonzero(counts)
-    value, last = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
-    price = prices[offered]
-    for room in range(1, capacity + 1):
-        fits = np.searchsorted(offered, room, "right")
+def knapsack(prices: np.ndarray, offered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each room: the highest total price of lengths that fit it, and one of these lengths or 0."""
+    value, last = np.zeros(len(prices)), np.zeros(len(prices), int)
+    price, fits = prices[offered], np.searchsorted(offered, np.arange(len(prices)), "right")
+    for room in range(1, len(prices)):
         value[room] = value[room - 1]
-        if fits:
-            got = price[:fits] + value[room - offered[:fits]]
+        if fits[room]:
+            got = price[:fits[room]] + value[room - offered[:fits[room]]]
             best = int(got.argmax())
             if got[best] > value[room]:
                 value[room], last[room] = got[best], offered[best]
-    chosen, room = [], capacity
+    return value, last
+
+
+def _filled(n: int, last: np.ndarray) -> Configuration:
+    """The dearest configuration that holds length ``n``."""
+    chosen, room = [n], len(last) - 1 - n
     while room > 0:
         if last[room]:
             chosen.append(int(last[room]))
-            room -= last[room]
-        else:
-            room -= 1
+        room -= int(last[room]) or 1
     return tuple(sorted(chosen, reverse=True))
 
 
-def fractional_plan(counts: np.ndarray, steps: int = STEPS) -> dict[Configuration, float]:
-    """How often to use each configuration, in fractions, so that every length is served about enough."""
-    prices = np.where(counts > 0, np.arange(len(counts)) / (len(counts) - 1), 0.0)
-    used: Counter[Configuration] = Counter()
-    served = np.zeros(len(counts))
-    for _ in range(steps):
-        chosen = best_configuration(prices, counts)
-        need = Counter(chosen)
-        times = min(counts[n] / k for n, k in need.items())
-        used[chosen] += times
-        for n, k in need.items():
-            served[n] += k * times
-            prices[n] *= np.exp(-0.5 * k * times / counts[n])
-    share = min((served[n] / counts[n] for n in np.flatnonzero(counts) if served[n]), default=1)
-    return {c: x / max(1.0, share) for c, x in used.items()}
+def weighted_plan(counts: np.ndarray, steps: int | None = None) -> tuple[Counter[Configuration], np.ndarray]:
+    """How often to use each configuration, and the few pieces of each length that are left.
+
+    ``steps`` ends the work after so many knapsacks, with more left.
+    """
+    left, plan, capacity, near = counts.copy(), Counter(), len(counts) - 1, NEAR
+    while (left > TOLERANCE * counts).any() and steps != 0:
+        steps = None if steps is None else steps - 1
+        offered = np.flatnonzero(left)
+        prices = np.arange(capacity + 1) / capacity * np.exp(FALL * (left / np.maximum(counts, 1) - 1))
+        value, last = knapsack(prices, offered)
+        worth, before = prices[offered] + value[capacity - offered], left.sum()
+        for at in np.argsort(-worth, kind="stable"):
+            if worth[at] < (1 - near) * value[-1]:
+                break
+            config = _filled(int(offered[at]), last)
+            need = Counter(config)
+            most = max(1, int(SHARE * min(counts[n] / k for n, k in need.items())))
+            times = min(most, *(int(left[n]) // k for n, k in need.items()))
+            if times:
+                plan[config] += times
+                for n, k in need.items():
+                    left[n] -= k * times
+        if left.sum() < before:
+            near = NEAR
+        elif near < 1:
+            near = 1  # the dearest need more pieces of a length than are left: take any
+        else:
+            break
+    return plan, left
 
 
 def _best_fit(counts: dict[int, int], capacity: int) -> Counter[Configuration]:
@@ -94,26 +114,11 @@ def _best_fit(counts: dict[int, int], capacity: int) -> Counter[Configuration]:
     return sum(by_room.values(), Counter())
 
 
-def whole_plan(counts: np.ndarray, steps: int = STEPS) -> Counter[Configuration]:
+def whole_plan(counts: np.ndarray, steps: int | None = None) -> Counter[Configuration]:
     """Configurations and how often each is used, together exactly the pieces in ``counts``."""
-    left, plan = counts.astype(int).copy(), Counter()
-    left[-1] = 0
-    if counts[-1]:
-        plan[(len(counts) - 1,)] = int(counts[-1])
-    fractions = fractional_plan(left, steps) if left.any() else {}
-    # Only configurations at least as full as the whole fractional plan are rounded.
-    mean = sum(sum(c) * x for c, x in fractions.items()) / max(1e-9, sum(fractions.values()))
-    for config, x in sorted(fractions.items(), key=lambda c: (-sum(c[0]), -c[1], c[0])):
-        if sum(config) < mean:
-            break
-        need = Counter(config)
-        times = min(int(x), *(int(left[n]) // k for n, k in need.items()))
-        if times > 0:
-            plan[config] += times
-            for n, k in need.items():
-                left[n] -= k * times
-    plan += _best_fit({int(n): int(left[n]) for n in np.flatnonzero(left)}, len(counts) - 1)
-    return plan
+    rest = lambda left: _best_fit({int(n): int(left[n]) for n in np.flatnonzero(left)}, len(counts) - 1)
+    plan, left = weighted_plan(counts.astype(np.int64), steps)
+    return min(rest(counts), plan + rest(left), key=lambda x: sum(x.values()))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -155,8 +160,8 @@ def _places(plan: Counter[Configuration]) -> dict[int, tuple[np.ndarray, ...]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, text: str = "text",
-                   id: str = "doc_id", steps: int = STEPS) -> DataFrame:
-    """Where each piece of each document goes: sequences of at most ``capacity`` tokens, as few as can be.
+                   id: str = "doc_id", steps: int | None = None) -> DataFrame:
+    """Where each piece of each document goes: sequences of at most ``capacity`` tokens, nearly as few as can be.
 
     A document is its ids and then ``end_id``; only longer ones are cut, into full
     pieces and a rest.  Null and empty texts are the end id alone.  Rows that repeat
