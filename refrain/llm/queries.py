@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.llm import (exact_dedup, fingerprints, line_dedup, mixing, ngram_join, packing, personal_data, quality,
-                         substring_dedup, token_files, word_tokens)
+                         simhash, substring_dedup, token_files, word_tokens)
 from refrain.llm.columns import whole_text
 from refrain.session import read_table, scratch_path
 
@@ -135,3 +135,8 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprints.likeness(F.col("fingerprint"), F.col("next")).alias("near_next"))
+
+
+def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group of near copies: SimHash over 4-word shingles, 4 differing bits at most."""
+    return simhash.similar_fingerprints(read_table(spark, tables, "documents"), words=4, radius=4)
