@@ -12,8 +12,9 @@ import os
 
 import numpy as np
 
-#: Words a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+#: Words a worker remembers before it starts afresh, at about 200 bytes each, and
+#: characters of text that it splits into words at a time; they bound its memory.
+REMEMBERED_WORDS, SPLIT_AT_ONCE = 250_000, 500_000
 
 #: Longer words are encoded each time instead of being remembered.
 LONGEST_REMEMBERED = 64
@@ -97,7 +98,17 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; none for a null or empty one."""
-        split = [(t or "").replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+        ids, some, size = [], [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size > SPLIT_AT_ONCE:
+                ids += self._encode(some)
+                some, size = [], 0
+        return ids + self._encode(some)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {"": b""}
         known = self._known
