@@ -39,3 +39,14 @@ CATALOGUE_SIGNATURE_UPSERT_SQL = (
     + "UNION ALL SELECT song_key, hashes, event_id FROM f"
 ).format(hashes=hashes_sql("sh"), shingles=shingles_sql("tokens"), tokens=tokens_sql("lyrics"),
          latest=FEED_LATEST_VERSIONS_SQL, catalogue=SONG_SIGNATURES_SQL)
+
+MONTHLY_WORD_TRENDS_SQL = (
+    "WITH w AS (SELECT date_trunc('month', event_ts)::DATE AS month, unnest({tokens}) AS word FROM ({events})), "
+    + "c AS (SELECT month, word, count(*) AS n FROM w GROUP BY ALL), t AS (SELECT month, sum(n) AS total FROM c GROUP BY month), "
+    + "k AS (SELECT month, word FROM c UNION SELECT (month + INTERVAL 1 MONTH)::DATE, word FROM c) "
+    + "SELECT k.month, k.word, coalesce(c.n, 0)::BIGINT AS n, coalesce(c.n, 0) / t.total AS share, "
+    + "CASE WHEN p.total IS NOT NULL THEN coalesce(b.n, 0) / p.total END AS previous_share "
+    + "FROM k JOIN t USING (month) LEFT JOIN c ON c.month = k.month AND c.word = k.word "
+    + "LEFT JOIN t p ON p.month + INTERVAL 1 MONTH = k.month "
+    + "LEFT JOIN c b ON b.month + INTERVAL 1 MONTH = k.month AND b.word = k.word"
+).format(tokens=tokens_sql("lyrics"), events=FEED_DISTINCT_EVENTS_SQL)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[None]:
+    """Everything that is materialized inside goes to a new folder, which is removed at the end.
+
+    Results that are still wanted then must be written elsewhere.  The folder lies under the
+    session's checkpoint folder and applies to the whole session, so run one at a time.
+    """
+    context, before = spark.sparkContext, checkpoint_dir(spark)
+    own = scratch_path(spark, "working")
+    context.setCheckpointDir(own)
+    try:
+        yield
+    finally:
+        context.setCheckpointDir(before.rstrip("/").rpartition("/")[0])  # Spark adds a folder of its own there
+        path = context._jvm.org.apache.hadoop.fs.Path(own)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read that table.
 

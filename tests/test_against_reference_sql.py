@@ -2,7 +2,7 @@
 
 import pytest
 
-from refrain.plans import catalogue, catalogue_sql, feed, feed_sql, stored, stored_sql
+from refrain.plans import catalogue, catalogue_sql, feed, feed_sql, insights, insights_sql, stored, stored_sql
 from tests.conftest import duck_over
 from tests.helpers import bag
 
@@ -26,7 +26,8 @@ CASES = [
         "scored_pair_tuple_lines", "similar_pairs_probe_corpus", "compact_signature_files",
         "sql_similar_pairs")
 ] + [(feed, feed_sql, name) for name in ("feed_distinct_events", "feed_latest_versions", "new_song_matches",
-                                                       "catalogue_signature_upsert")]
+                                                       "catalogue_signature_upsert", "monthly_word_trends")] + [
+    (insights, insights_sql, "canonical_singer_names")]
 
 
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
