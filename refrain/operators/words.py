@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from refrain.functions.text import (MIN_WORD_LENGTH, STOP_WORDS, normalize, stop_words_removed,
                                     tokens_of_clean)
+from refrain.session import materialize
 
 
 def normalize_text(df: DataFrame, text: str = "lyrics", out: str = "clean") -> DataFrame:
@@ -108,10 +109,11 @@ def rank_within_group_spread(counts: DataFrame, group: str = "singer", word: str
     spark = counts.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gkey = F.struct(F.col(group).isNotNull().alias("present"), F.col(group).alias("g"))
-    ordered = (counts.repartitionByRange(parts, F.col(group).asc_nulls_first(), F.col(n).desc(),
-                                         F.col(word).asc())
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_gkey", gkey))
+    # Written once: ranges are cut by sampling, and a second sample could cut them elsewhere.
+    ordered = materialize(counts.repartitionByRange(parts, F.col(group).asc_nulls_first(), F.col(n).desc(),
+                                                    F.col(word).asc())
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_gkey", gkey))
     local_w = Window.partitionBy("_pid", "_gkey").orderBy(F.col(n).desc(), F.col(word).asc())
     local = ordered.withColumn("_local", F.row_number().over(local_w))
     # One row per partition: its first group, and its last group with that
