@@ -6,7 +6,7 @@ lengths that fits one sequence.  Multiplicative weights solve it: each length ha
 price that falls as its pieces are served, and a knapsack table finds for every length
 the dearest configuration that holds it.  This goes on until hardly a piece of any length
 is left; those are packed best fit.  Where best fit alone needs fewer sequences for the
-whole histogram, its plan is taken.  Each piece finds its sequence by its rank among
+whole histogram, its plan is taken; of equally good plans, the weighted one.  Each piece finds its sequence by its rank among
 those of its length.  The program's size depends on the sequence length, not on the corpus.
 """
 
@@ -118,7 +118,7 @@ def whole_plan(counts: np.ndarray, steps: int | None = None) -> Counter[Configur
     """Configurations and how often each is used, together exactly the pieces in ``counts``."""
     rest = lambda left: _best_fit({int(n): int(left[n]) for n in np.flatnonzero(left)}, len(counts) - 1)
     plan, left = weighted_plan(counts.astype(np.int64), steps)
-    return min(rest(counts), plan + rest(left), key=lambda x: sum(x.values()))
+    return min(plan + rest(left), rest(counts), key=lambda x: sum(x.values()))  # the weighted one if equal
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, text: str = "text", id: str = "doc_id") -> DataFrame:
