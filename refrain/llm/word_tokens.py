@@ -7,13 +7,11 @@ words of a corpus are repeats and cost one dictionary lookup.
 
 from __future__ import annotations
 
-import json
 import os
+from array import array
 
-import numpy as np
-
-#: Words a worker remembers before it starts afresh, at about 200 bytes each, and
-#: characters of text that it splits into words at a time; they bound its memory.
+#: Words a worker remembers at about 250 bytes each, twice: those met lately and those
+#: met before them.  The second bound is on the characters that it splits at a time.
 REMEMBERED_WORDS, SPLIT_AT_ONCE = 250_000, 500_000
 
 #: Longer words are encoded each time instead of being remembered.
@@ -22,6 +20,9 @@ LONGEST_REMEMBERED = 64
 #: Marks that the tokenizer splits from the letters before them; an apostrophe can start a word part.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
+#: Letters below this one are Latin, with a lower-case form of one letter.
+LATIN_END = "\u0130"
+
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -43,58 +44,39 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
-        # A piece of text between separators ends with exactly one such id.
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._model = self._tokenizer.model
+        # The model spells letters as bytes; plain letters stand for themselves.
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._spelled = {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, ord(LATIN_END))}
         self._known: dict[str, bytes] = {"": b""}
-        self._letters: dict[str, bytes] = {"": b""}
-        self._long: list[str] = []
+        self._before: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {"": b""}
 
-    def _ids(self, text: str) -> np.ndarray:
+    def _ids(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4")
+        return array("I", ids).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words.
+    def _learn(self, word: str) -> bytes:
+        """The ids of a new word.
 
         A Latin word with marks behind it is its lower-cased letters and then the
-        marks, each with ids of its own; other words go to the tokenizer whole.
+        marks, each with ids of its own; the model takes such letters directly.
+        Other words go through the whole tokenizer.
         """
-        parts = {}
-        for word in words:
-            if len(word) <= LONGEST_REMEMBERED and max(word) < "\u0130":
-                letters = word.lower().rstrip(MARKS)
-                if letters.isalpha():
-                    parts[word] = letters, word[len(letters):]
-        if len(self._letters) > REMEMBERED_WORDS:
-            self._letters = {"": b""}
-        self._learn_letters([x for x in {x for x, _ in parts.values()} if x not in self._letters])
-        for word in words:
-            if word not in parts:
-                if len(word) > LONGEST_REMEMBERED:
-                    self._long.append(word)
-                self._known[word] = self._ids(word).tobytes()
-                continue
-            letters, marks = parts[word]
-            if marks not in self._letters:
-                self._letters[marks] = self._ids(marks).tobytes()
-            self._known[word] = self._letters[letters] + self._letters[marks]
-
-    def _learn_letters(self, new: list[str]) -> None:
-        for at in range(0, len(new), 500):
-            some = new[at:at + 500]
-            ids = self._ids(" ".join(some))
-            raw, start = ids.tobytes(), 0
-            ends = np.flatnonzero(self._ends[ids]) + 1
-            if len(ends) != len(some):
-                raise ValueError("the tokenizer file doesn't mark word ends with </w>")
-            for word, end in zip(some, (ends * 4).tolist(), strict=True):
-                self._letters[word] = raw[start:end]
-                start = end
+        if word.isascii() or max(word) < LATIN_END:
+            letters = word.lower().rstrip(MARKS)
+            if letters.isalpha():
+                marks = word[len(letters):]
+                if marks not in self._marks:
+                    if len(self._marks) > REMEMBERED_WORDS:
+                        self._marks = {"": b""}
+                    self._marks[marks] = self._ids(marks)
+                spelled = letters if letters.isascii() else letters.translate(self._spelled)
+                return array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes() + self._marks[marks]
+        return self._ids(word)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; none for a null or empty one."""
@@ -110,11 +92,13 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         if len(self._known) > REMEMBERED_WORDS:
-            self._known = {"": b""}
-        known = self._known
-        self._learn(set().union(*split).difference(known))
+            self._known, self._before = {"": b""}, self._known
+        known, before, long = self._known, self._before, []
+        for word in set().union(*split).difference(known):
+            known[word] = before.get(word) or self._learn(word)
+            if len(word) > LONGEST_REMEMBERED:
+                long.append(word)
         ids = [b"".join([known[w] for w in words]) for words in split]
-        for word in self._long:
+        for word in long:
             del known[word]
-        self._long = []
         return ids
