@@ -12,6 +12,14 @@ FEED_LATEST_VERSIONS_SQL = (
     "(SELECT DISTINCT (coalesce(singer, '') || '|' || coalesce(song, '')) AS song_key, * FROM song_feed) "
     "QUALIFY row_number() OVER (PARTITION BY song_key ORDER BY event_ts DESC, event_id DESC) = 1")
 
+SONG_VERSION_HISTORY_SQL = (
+    "WITH e AS (SELECT *, (coalesce(singer, '') || '|' || coalesce(song, '')) AS song_key FROM song_feed "
+    "QUALIFY row_number() OVER (PARTITION BY song_key, event_ts ORDER BY event_id DESC) = 1), "
+    "v AS (SELECT * FROM e WINDOW w AS (PARTITION BY song_key ORDER BY event_ts) "
+    "QUALIFY row_number() OVER w = 1 OR lyrics IS DISTINCT FROM lag(lyrics) OVER w) "
+    "SELECT song_key, event_id, singer, song, lyrics, event_ts AS valid_from, "
+    "lead(event_ts) OVER (PARTITION BY song_key ORDER BY event_ts) AS valid_to FROM v")
+
 # Event-to-catalogue pairs through an equi-join on hash values.
 NEW_SONG_MATCHES_SQL = (
     "WITH e AS MATERIALIZED (SELECT DISTINCT event_id, song_key, {hashes} AS hashes FROM ("

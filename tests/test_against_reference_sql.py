@@ -25,7 +25,7 @@ CASES = [
         "unpack_signature_lines", "signature_line_rejects", "similar_pairs_from_signature_files",
         "scored_pair_tuple_lines", "similar_pairs_probe_corpus", "compact_signature_files",
         "sql_similar_pairs")
-] + [(feed, feed_sql, name) for name in ("feed_distinct_events", "feed_latest_versions", "new_song_matches",
+] + [(feed, feed_sql, name) for name in ("feed_distinct_events", "feed_latest_versions", "song_version_history", "new_song_matches",
                                                        "catalogue_signature_upsert", "monthly_word_trends")] + [
     (insights, insights_sql, "canonical_singer_names")]
 
