@@ -8,6 +8,8 @@ its own); a song key is ``singer|song`` with a null part read as ''.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,12 +223,31 @@ def singer_shared_songs(spark: SparkSession, tables_dir: str,
     """Per singer: its rows, and how many of them pair with a row of another singer."""
     rows = _signed_rows(spark, tables_dir).select("song_key", "hashes", "singer", "song")
     groups, pairs = sim_ops.similar_signature_pairs(rows, threshold, payload=("singer", "song"))
-    shared = sim_ops.rows_with_partner(groups, pairs)
-    n_shared = shared.groupBy("singer").agg(F.sum("cnt").alias("n_shared"))
+    return _rows_per_singer(groups, sim_ops.rows_with_partner(groups, pairs), "n_shared")
+
+
+def _rows_per_singer(groups: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
+    """Per singer, the rows of all groups and those of the chosen ones, as ``name``."""
+    n_chosen = chosen.groupBy("singer").agg(F.sum("cnt").alias(name))
     n_rows = groups.groupBy("singer").agg(F.sum("cnt").alias("n_rows"))
-    return (n_rows.join(n_shared, n_rows["singer"].eqNullSafe(n_shared["singer"]), "left")
-            .select(n_rows["singer"], "n_rows",
-                    F.coalesce("n_shared", F.lit(0)).cast("bigint").alias("n_shared")))
+    return (n_rows.join(n_chosen, n_rows["singer"].eqNullSafe(n_chosen["singer"]), "left")
+            .select(n_rows["singer"], "n_rows", F.coalesce(name, F.lit(0)).cast("bigint").alias(name)))
+
+
+def singer_near_duplicate_rate(spark: SparkSession, tables_dir: str, history_dir: str | None = None,
+                               threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Per singer, the share of its rows that have a near-duplicate under another song key.
+
+    Each run adds its rates, with the run's time as ``run_at``, to the table in
+    ``history_dir``, so that re-releases can be watched over time.
+    """
+    rows = _signed_rows(spark, tables_dir).select("song_key", "hashes", "singer", "song")
+    groups, pairs = sim_ops.similar_signature_pairs(rows, threshold, payload=("singer", "song"))
+    near = sim_ops.rows_with_partner(groups, pairs, group_col="song_key")
+    rates = _rows_per_singer(groups, near, "n_near_duplicate").withColumn("rate", F.col("n_near_duplicate") / F.col("n_rows"))
+    history, run_at = history_dir or scratch_path(spark, "near-duplicate-rates"), F.lit(datetime.now(timezone.utc))
+    sinks.write_table(rates.withColumn("run_at", run_at), history, mode="append")
+    return spark.read.parquet(history).where(F.col("run_at") == run_at).drop("run_at")
 
 
 def near_duplicate_clusters(spark: SparkSession, tables_dir: str,

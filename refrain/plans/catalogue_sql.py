@@ -166,6 +166,11 @@ SINGER_SHARED_SONGS_SQL = (
     "SELECT s.singer, count(*)::BIGINT AS n_rows, count(shared.rid)::BIGINT AS n_shared "
     "FROM s LEFT JOIN shared ON s.rid = shared.rid GROUP BY s.singer")
 
+SINGER_NEAR_DUPLICATE_RATE_SQL = (
+    _ROW_PAIRS + ", near AS (SELECT DISTINCT rid FROM sc WHERE jaccard_similarity > 0.7) "
+    "SELECT s.singer, count(*)::BIGINT AS n_rows, count(near.rid)::BIGINT AS n_near_duplicate, "
+    "count(near.rid) / count(*) AS rate FROM s LEFT JOIN near ON s.rid = near.rid GROUP BY s.singer")
+
 # Whole-document shingle sets: every 5-token shingle, the last included, no cap.
 _SETS = (f"SELECT row_number() OVER () AS rid, {_key()} AS song_key, "
          f"list_distinct(list_transform(range(greatest(len(tokens) - 4, 0)), "

@@ -14,7 +14,7 @@ CASES = [
         "global_top_words", "singer_vocabulary_size", "top_word_per_singer_custom_stop_list",
         "song_shingles", "song_signatures", "song_signatures_dedup", "hot_signature_hashes",
         "songs_without_signature", "conflicting_song_keys", "exact_duplicate_lyrics",
-        "similar_song_pairs", "cross_singer_similar_pairs", "singer_shared_songs",
+        "similar_song_pairs", "cross_singer_similar_pairs", "singer_shared_songs", "singer_near_duplicate_rate",
         "shingle_set_jaccard_pairs", "word_count_tsv_lines", "top_word_tsv_lines",
         "top_word_tuple_lines", "top_word_report", "signature_tsv_lines", "signature_tuple_lines",
         "pair_tsv_lines", "pair_tuple_lines", "sql_top_word_per_singer", "sql_song_signatures")

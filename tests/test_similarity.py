@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from refrain.operators import similarity as sim
 from refrain.operators import signatures as sig_ops
+from refrain.plans import catalogue
 from tests.helpers import bag
 
 
@@ -162,3 +163,11 @@ def test_cluster_histogram_adds_up(spark, small_dir):
     hist = catalogue.cluster_size_histogram(spark, small_dir).collect()
     assert sum(r.n_keys for r in hist) == clusters.count()
     assert all(r.cluster_size >= 2 for r in hist)
+
+
+def test_each_run_adds_its_near_duplicate_rates_to_the_history(spark, small_dir, out_dir):
+    first = catalogue.singer_near_duplicate_rate(spark, small_dir, f"{out_dir}/rates").collect()
+    second = catalogue.singer_near_duplicate_rate(spark, small_dir, f"{out_dir}/rates").collect()
+    assert bag(first) == bag(second)
+    history = spark.read.parquet(f"{out_dir}/rates")
+    assert history.count() == 2 * len(first) and history.select("run_at").distinct().count() == 2
