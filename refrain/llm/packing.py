@@ -2,16 +2,21 @@
 
 Only how many pieces there are of each length matters for how well they pack.  A
 linear program over that histogram asks how often to use each configuration, a set of
-lengths that fits one sequence.  Multiplicative weights solve it: each length has a
-price that falls as its pieces are served, and a knapsack table finds for every length
-the dearest configuration that holds it.  This goes on until hardly a piece of any length
-is left; those are packed best fit.  Where best fit alone needs fewer sequences for the
-whole histogram, its plan is taken; of equally good plans, the weighted one.  Each piece finds its sequence by its rank among
-those of its length.  The program's size depends on the sequence length, not on the corpus.
+lengths that fits one sequence.  Multiplicative weights solve it in fractions.  Each
+length has a price, and a knapsack table finds for every length the dearest
+configuration that holds it.  A round serves all pieces by such configurations; then
+the prices of lengths whose configurations were cheap rise by a factor, so that the next
+round places those lengths first.  Prices also bound the number of sequences from
+below, which tells when a solution is good enough.  The best one is rounded to whole
+sequences, and the pieces that rounding leaves are packed best fit.  Rounding less of the
+solution, or none, is tried too and taken where it needs fewer sequences.  Each piece
+finds its sequence by its rank among those of its length.  The program's size depends on the
+sequence length, not on the corpus.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -25,12 +30,18 @@ from pyspark.sql import functions as F
 from refrain.llm.word_tokens import encoder
 from refrain.session import stored
 
-#: Share of a length's pieces that the weights may leave to best fit.
+#: Rounds at most, and the relative distance from the lower bound that ends them sooner.
+ROUNDS, GAP = 6, 0.0005
+
+#: How strongly prices rise between rounds, how far below the highest price a configuration
+#: may be.
+RISE, NEAR = 0.5, 0.002
+
+#: Share of a length's pieces that a round may leave to the rounding.
 TOLERANCE = 0.001
 
-#: How much serving a length lowers its price, how far below the highest price a
-#: configuration may be, and the share of a length's pieces that it serves at once.
-FALL, NEAR, SHARE = 0.05, 0.01, 0.1
+#: Shares of the solution that are rounded, the rest being packed best fit; the best is kept.
+ROUNDED = (1.0, 0.98, 0.9, 0.0)
 
 Configuration = tuple[int, ...]
 
@@ -59,36 +70,66 @@ def _filled(n: int, last: np.ndarray) -> Configuration:
     return tuple(sorted(chosen, reverse=True))
 
 
-def weighted_plan(counts: np.ndarray, steps: int | None = None) -> tuple[Counter[Configuration], np.ndarray]:
-    """How often to use each configuration, and the few pieces of each length that are left.
+def _round(counts: np.ndarray, prices: np.ndarray) -> tuple[dict[Configuration, float], np.ndarray]:
+    """Serve all pieces, the dearest configurations first.
 
-    ``steps`` ends the work after so many knapsacks, with more left.
+    Returns how often each configuration is used, and for each length by how much the
+    configurations of its pieces stay below the price of a sequence, which is 1.
     """
-    left, plan, capacity, near = counts.copy(), Counter(), len(counts) - 1, NEAR
-    while (left > TOLERANCE * counts).any() and steps != 0:
-        steps = None if steps is None else steps - 1
-        offered = np.flatnonzero(left)
-        prices = np.arange(capacity + 1) / capacity * np.exp(FALL * (left / np.maximum(counts, 1) - 1))
+    left, few, room = counts.astype(float), TOLERANCE * counts, len(counts) - 1
+    plan, below = defaultdict(float), np.zeros(len(counts))
+    while len(offered := np.flatnonzero(left > few)):
         value, last = knapsack(prices, offered)
-        worth, before = prices[offered] + value[capacity - offered], left.sum()
+        worth = prices[offered] + value[room - offered]
         for at in np.argsort(-worth, kind="stable"):
-            if worth[at] < (1 - near) * value[-1]:
+            if worth[at] < (1 - NEAR) * value[-1]:
                 break
             config = _filled(int(offered[at]), last)
             need = Counter(config)
-            most = max(1, int(SHARE * min(counts[n] / k for n, k in need.items())))
-            times = min(most, *(int(left[n]) // k for n, k in need.items()))
-            if times:
-                plan[config] += times
-                for n, k in need.items():
-                    left[n] -= k * times
-        if left.sum() < before:
-            near = NEAR
-        elif near < 1:
-            near = 1  # the dearest need more pieces of a length than are left: take any
-        else:
+            if any(left[n] <= few[n] for n in need):
+                continue  # served within this pass
+            times = min(left[n] / k for n, k in need.items())
+            plan[config] += times
+            for n, k in need.items():
+                left[n] -= k * times
+                below[n] += (1 - worth[at]) * k * times / counts[n]
+    return plan, below
+
+
+def fractional_plan(counts: np.ndarray, rounds: int = ROUNDS) -> tuple[dict[Configuration, float], float]:
+    """How often to use each configuration, in fractions, and a lower bound for any plan's sequences."""
+    lengths, prices = np.flatnonzero(counts), np.arange(len(counts)) / (len(counts) - 1)
+    best, size, bound = {}, np.inf, 0.0
+    for _ in range(rounds if len(lengths) else 0):
+        prices = prices / knapsack(prices, lengths)[0][-1]
+        bound = max(bound, float(prices @ counts))
+        plan, below = _round(counts, prices)
+        if sum(plan.values()) < size:
+            best, size = plan, sum(plan.values())
+        if size <= (1 + GAP) * bound:
+            break
+        prices = prices * np.exp(RISE * below)
+    return best, bound
+
+
+def rounded_plan(plan: dict[Configuration, float], counts: np.ndarray,
+                 share: float = 1.0) -> tuple[Counter[Configuration], np.ndarray]:
+    """Whole uses of each configuration, and the pieces of each length that are left.
+
+    A use in part becomes a whole one as long as there are pieces for it.  The fullest
+    configurations come first, of these the ones with fewest pieces.  The work ends at
+    ``share`` of the solution's size, which leaves short pieces that fill gaps well.
+    """
+    left, whole, most = counts.astype(np.int64), Counter(), share * sum(plan.values())
+    for config, times in sorted(plan.items(), key=lambda x: (-sum(x[0]), len(x[0]), -x[1], x[0])):
+        if share < 1 and whole.total() >= most:
             break
-    return plan, left
+        need = Counter(config)
+        if uses := min(math.ceil(times - 1e-6), *(int(left[n]) // k for n, k in need.items())):
+            whole[config] = uses
+            for n, k in need.items():
+                left[n] -= k * uses
+    return whole, left
 
 
 def _best_fit(counts: dict[int, int], capacity: int) -> Counter[Configuration]:
@@ -114,11 +155,13 @@ def _best_fit(counts: dict[int, int], capacity: int) -> Counter[Configuration]:
     return sum(by_room.values(), Counter())
 
 
-def whole_plan(counts: np.ndarray, steps: int | None = None) -> Counter[Configuration]:
+def whole_plan(counts: np.ndarray, rounds: int = ROUNDS) -> Counter[Configuration]:
     """Configurations and how often each is used, together exactly the pieces in ``counts``."""
-    rest = lambda left: _best_fit({int(n): int(left[n]) for n in np.flatnonzero(left)}, len(counts) - 1)
-    plan, left = weighted_plan(counts.astype(np.int64), steps)
-    return min(plan + rest(left), rest(counts), key=lambda x: sum(x.values()))  # the weighted one if equal
+    solution, plans = fractional_plan(counts, rounds)[0], []
+    for share in ROUNDED:
+        plan, left = rounded_plan(solution, counts, share)
+        plans.append(plan + _best_fit({int(n): int(left[n]) for n in np.flatnonzero(left)}, len(counts) - 1))
+    return min(plans, key=Counter.total)  # of equally good ones, the most of the solution
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -160,7 +203,7 @@ def _places(plan: Counter[Configuration]) -> dict[int, tuple[np.ndarray, ...]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, text: str = "text",
-                   id: str = "doc_id", steps: int | None = None) -> DataFrame:
+                   id: str = "doc_id", rounds: int = ROUNDS) -> DataFrame:
     """Where each piece of each document goes: sequences of at most ``capacity`` tokens, nearly as few as can be.
 
     A document is its ids and then ``end_id``; only longer ones are cut, into full
@@ -175,7 +218,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     counts = np.zeros(capacity + 1, np.int64)
     for r in in_task.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most one row per length
         counts[r.length] = r.n
-    places = _places(whole_plan(counts, steps))
+    places = _places(whole_plan(counts, rounds))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
