@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 
 #: Words a worker remembers at about 250 bytes each, twice: those met lately and those
 #: met before them.  The second bound is on the characters that it splits at a time.
@@ -26,6 +27,28 @@ LATIN_END = "\u0130"
 _encoders: dict[str, "WordEncoder"] = {}
 
 
+class Remembered(dict[str, bytes]):
+    """Ids by word, learned at the first lookup; words not met for long are forgotten."""
+
+    def __init__(self, learn: Callable[[str], bytes]) -> None:
+        self._learn = learn
+        self._before: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._before.get(word)
+        if ids is None:
+            ids = self._learn(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Keep to the bound: once it is reached, words not met again before the next time go."""
+        if len(self) > REMEMBERED_WORDS:
+            self._before = dict(self)
+            self.clear()
+
+
 def default_tokenizer() -> str:
     """The tokenizer file that the token operators use unless told otherwise."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -51,14 +74,18 @@ class WordEncoder:
         # The model spells letters as bytes; plain letters stand for themselves.
         spelling = ByteLevel(add_prefix_space=False, use_regex=False)
         self._spelled = {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, ord(LATIN_END))}
-        self._known: dict[str, bytes] = {"": b""}
-        self._before: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {"": b""}
+        self._words = Remembered(self._learn)
+        self._letters = Remembered(self._learn_letters)
+        self._marks = Remembered(self._ids)
 
     def _ids(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
+    def _learn_letters(self, letters: str) -> bytes:
+        spelled = letters if letters.isascii() else letters.translate(self._spelled)
+        return array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes()
+
     def _learn(self, word: str) -> bytes:
         """The ids of a new word.
 
@@ -70,12 +97,7 @@ class WordEncoder:
             letters = word.lower().rstrip(MARKS)
             if letters.isalpha():
                 marks = word[len(letters):]
-                if marks not in self._marks:
-                    if len(self._marks) > REMEMBERED_WORDS:
-                        self._marks = {"": b""}
-                    self._marks[marks] = self._ids(marks)
-                spelled = letters if letters.isascii() else letters.translate(self._spelled)
-                return array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes() + self._marks[marks]
+                return self._letters[letters] + self._marks[marks] if marks else self._letters[letters]
         return self._ids(word)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -90,15 +112,7 @@ class WordEncoder:
         return ids + self._encode(some)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known, self._before = {"": b""}, self._known
-        known, before, long = self._known, self._before, []
-        for word in set().union(*split).difference(known):
-            known[word] = before.get(word) or self._learn(word)
-            if len(word) > LONGEST_REMEMBERED:
-                long.append(word)
-        ids = [b"".join([known[w] for w in words]) for words in split]
-        for word in long:
-            del known[word]
-        return ids
+        for known in (self._words, self._letters, self._marks):
+            known.forget()
+        ids = self._words.__getitem__
+        return [b"".join(map(ids, t.replace("\n", " ").replace("\t", " ").split(" "))) for t in texts]
