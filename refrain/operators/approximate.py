@@ -1,13 +1,14 @@
 """Approximate word frequencies and whole-document near duplicates.
 
 ``approx_top_words`` bounds the count error by ``eps * N`` (``N`` the group's
-token count) while shuffling far less than exact counting: each partition
+token count) while shuffling far less than exact counting: each block of rows
 counts its own tokens and forwards only the words above ``eps`` of its local
 group size (and always its local best word), in the manner of mergeable
 frequent-item summaries (Agarwal et al., PODS 2012).  A dropped partial count
-is at most ``eps`` of that partition's share of the group, so the dropped
+is at most ``eps`` of that block's share of the group, so the dropped
 total of any word is at most ``eps * N``; reported counts never exceed the
-truth and fall short by at most ``eps * N``.
+truth and fall short by at most ``eps * N``.  Large partitions are summarized
+in blocks of ``BLOCK_TOKENS``, so time follows the tokens and memory the block.
 
 ``minhash_pairs`` finds whole-document pairs above a Jaccard threshold with
 MinHash signatures and LSH banding (Broder 1997; Indyk and Motwani 1998), then
@@ -17,8 +18,10 @@ can miss pairs but never reports a false one or an estimated score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,39 +29,41 @@ from refrain.operators import similarity as sim
 from refrain.operators.words import argmax_per_group
 
 TOP_WORD_EPS = 0.001
+#: Tokens that a task counts before it passes on the frequent ones.
+BLOCK_TOKENS = 1 << 20
 MINHASH_BANDS = 15
 MINHASH_ROWS = 4
 _PRIME = 2147483647
 
 
-def _local_frequent(eps: float, group: str, word: str):
-    def summarize(batches):
-        # Counts are folded batch by batch, so memory follows the partition's
-        # distinct (group, word) pairs, not its token rows.
-        keys = [group, word]
-        counts = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = pdf.groupby(keys, dropna=False, sort=False).size().rename("n").reset_index()
-            if counts is not None:
-                part = (pd.concat([counts, part], ignore_index=True)
-                        .groupby(keys, dropna=False, sort=False)["n"].sum().reset_index())
-            counts = part
-        if counts is None:
-            return
-        sizes = counts.groupby(group, dropna=False, sort=False)["n"].transform("sum")
-        best = counts.groupby(group, dropna=False, sort=False)["n"].transform("max")
-        keep = (counts["n"] > eps * sizes) | (counts["n"] == best)
-        yield counts[keep].astype({"n": "int64"})
+def _local_frequent(eps: float, group: str, word: str, tokens: int):
+    def frequent(table: pa.Table) -> list[pa.RecordBatch]:
+        counts = table.group_by([group, word]).aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+        n = counts["n"].to_numpy()
+        of = counts[group].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        sizes, best = np.bincount(of, n), np.zeros(of.max() + 1, np.int64)
+        np.maximum.at(best, of, n)
+        keep = (n > eps * sizes[of]) | (n == best[of])
+        return counts.filter(pa.array(keep)).select([group, word, "n"]).to_batches()
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
+        for batch in batches:
+            block.append(batch)
+            size += batch.num_rows
+            if size >= tokens:
+                yield from frequent(pa.Table.from_batches(block))
+                block, size = [], 0
+        if size:
+            yield from frequent(pa.Table.from_batches(block))
     return summarize
 
 
 def approx_top_words(words: DataFrame, eps: float = TOP_WORD_EPS, group: str = "singer",
-                     word: str = "word") -> DataFrame:
-    """Top word per group from per-partition frequent-word summaries (error <= eps * N)."""
+                     word: str = "word", block: int = BLOCK_TOKENS) -> DataFrame:
+    """Top word per group from frequent-word summaries of token blocks (error <= eps * N)."""
     schema = f"{group} string, {word} string, n bigint"
-    summaries = words.select(group, word).mapInPandas(_local_frequent(eps, group, word), schema)
+    summaries = words.select(group, word).mapInArrow(_local_frequent(eps, group, word, block), schema)
     counts = summaries.groupBy(group, word).agg(F.sum("n").alias("n"))
     return argmax_per_group(counts, group, word)
 

@@ -1,5 +1,6 @@
 """Approximate jobs stay within their stated error bounds on the small tables."""
 
+from refrain.operators.approximate import approx_top_words
 from refrain.plans import catalogue
 
 
@@ -18,6 +19,14 @@ def test_approx_top_word_bounds(spark, small_dir):
         assert c >= best - eps * total and abs(n - c) <= eps * total
 
 
+def test_top_words_of_many_blocks(spark):
+    """Each block keeps its frequent words and its best one; groups may be null."""
+    words = spark.range(0, 40_000, 1, 2).selectExpr(
+        "if(id % 4 = 0, null, 'a') as singer", "if(id % 3 = 0, 'river', concat('w', id)) as word")
+    got = {r.singer: (r.word, r.n) for r in approx_top_words(words, eps=0.01, block=3000).collect()}
+    assert got == {None: ("river", 3334), "a": ("river", 10_000)}
+
+
 def test_approx_vocabulary_bounds(spark, small_dir):
     exact = {r.singer: r.n_words for r in catalogue.singer_vocabulary_size(spark, small_dir).collect()}
     est = {r.singer: r.n_words_est for r in catalogue.approx_vocabulary_per_singer(spark, small_dir).collect()}
