@@ -1,6 +1,7 @@
 """Approximate jobs stay within their stated error bounds on the small tables."""
 
 from refrain.operators.approximate import approx_top_words
+from refrain.operators.words import approx_vocabulary_size
 from refrain.plans import catalogue
 
 
@@ -27,6 +28,15 @@ def test_top_words_of_many_blocks(spark):
     assert got == {None: ("river", 3334), "a": ("river", 10_000)}
 
 
+def test_vocabulary_of_small_and_large_groups(spark):
+    """Groups take rows for the registers they fill, not a full sketch each."""
+    words = spark.range(300_000).selectExpr("if(id < 3, null, if(id < 500, 'a', 'b')) as singer", "concat('w', id) as word")
+    sizes = approx_vocabulary_size(words.unionAll(words))
+    got = {r.singer: r.n_words_est for r in sizes.collect()}
+    assert got[None] == 3 and abs(got["a"] - 497) <= 5 and abs(got["b"] - 299_500) <= 6000
+    assert "approx_count_distinct" not in sizes._jdf.queryExecution().toString()
+
+
 def test_approx_vocabulary_bounds(spark, small_dir):
     exact = {r.singer: r.n_words for r in catalogue.singer_vocabulary_size(spark, small_dir).collect()}
     est = {r.singer: r.n_words_est for r in catalogue.approx_vocabulary_per_singer(spark, small_dir).collect()}
