@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
-from refrain.operators import similarity
+from refrain.operators import nearest, similarity
 from refrain.operators.names import canonical_names
 from refrain.operators.nearest import nearest_groups
 from refrain.operators.themes import add_themes
@@ -84,6 +84,20 @@ def test_nearest_groups_of_odd_rows(spark):
     assert nearest_groups(spark.createDataFrame([], "singer string, word string, n long")).collect() == []
 
 
+def test_only_the_best_candidates_leave_a_block(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 7)
+    rnd = random.Random(5)
+    weights = {g: {w: rnd.randint(1, 9) / 10 for w in rnd.sample(range(40), 12)} for g in range(50)}
+    rows = [(g, w, x) for g, of in weights.items() for w, x in of.items()]
+    got = defaultdict(set)
+    for r in nearest.candidates(spark.createDataFrame(rows, "id long, word long, weight double"), 50, 3).collect():
+        got[r.id].add(r.other)
+    for g, own in weights.items():
+        like = {o: sum(x * of.get(w, 0) for w, x in own.items()) for o, of in weights.items() if o != g}
+        assert len(got[g]) == 3
+        assert math.isclose(sum(like[o] for o in got[g]), sum(sorted(like.values())[-3:]), abs_tol=1e-5)
+
+
 def test_planted_themes_are_found(spark):
     rnd = random.Random(3)
     words = {t: [f"{t}{i}" for i in range(30)] for t in ("sea", "war", "love")}
