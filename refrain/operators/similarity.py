@@ -13,13 +13,15 @@ Plan, for rows that carry a key and a signature:
    seeded 64-bit hashes of the array).  The grouped table is materialized.
 2. **Candidates by prefix filtering** (Chaudhuri, Ganti and Kaushik, ICDE
    2006; Bayardo, Ma and Srikant, WWW 2007).  For signatures without repeated
-   values the score is set Jaccard.  Hashes are ordered globally by how many
-   signatures hold them, rarest first; a signature of ``n`` hashes indexes only
-   its first ``n - floor(t*n)`` hashes in that order.  Two signatures scoring
-   above ``t`` must share an indexed hash, so the equi-join on indexed hashes
-   loses no pair, and hashes that many signatures share (a popular opening)
-   are rarely indexed at all.  A length filter drops pairs whose sizes alone
-   rule them out.  Candidates are verified with the exact score.
+   values the score is set Jaccard.  Hashes have a global order: by value, and
+   after all others those that many signatures hold, rarest first.  A signature
+   of ``n`` hashes indexes only its first ``n - floor(t*n)`` hashes in that order.
+   Two signatures scoring above ``t`` must share an indexed hash, so the equi-join
+   on indexed hashes loses no pair, and hashes that many signatures share (a
+   popular opening) are rarely indexed at all.  Only the popular hashes are looked
+   up, so a signature puts its hashes in order where it lies.  A length filter
+   drops pairs whose sizes alone rule them out.  Candidates are verified with the
+   exact score.
 3. **Signatures with repeated values** can score above 1 and break the prefix
    argument, so pairs involving one are counted exactly instead: all their
    (hash, occurrences) rows join every signature's rows on the hash and
@@ -38,13 +40,14 @@ execution splits such skewed join partitions).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.signature import SIMILARITY_THRESHOLD, pair_score, score_from_counts
 from refrain.operators.signatures import add_signature
-from refrain.session import materialize
+from refrain.session import materialize, stored
 
 SCORE = "jaccard_similarity"
 
@@ -97,16 +100,30 @@ def _value_counts(sigs: DataFrame) -> DataFrame:
     return plain.unionByName(repeated)
 
 
-def _prefix_tokens(sigs: DataFrame, freq: DataFrame, t: float) -> DataFrame:
-    """``(sid, n, h)`` for the rarest-first prefix of each repeat-free signature."""
-    ranked = (sigs.where(~F.col("rep"))
-              .select("sid", "n", F.explode("hashes").alias("h"))
-              .join(freq, "h"))
-    return (ranked.groupBy("sid", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("order"))
-            .select("sid", "n", F.explode(F.slice("order", 1, _prefix_length(F.col("n"), t)))
-                    .alias("e"))
-            .select("sid", "n", F.col("e.h").alias("h")))
+#: Signatures that hold a hash from which on it counts as popular.
+POPULAR = 64
+
+
+def _popular_hashes(*sides: DataFrame) -> DataFrame:
+    """``(h, df)`` of the hashes that at least ``POPULAR`` signatures hold; a small table.
+
+    Any fixed order keeps prefix filtering exact, so a signature found on
+    both sides may simply count twice.
+    """
+    held = [s.where(~F.col("rep")).select(F.explode("hashes").alias("h")) for s in sides]
+    return stored(reduce(DataFrame.unionByName, held).groupBy("h").agg(F.count(F.lit(1)).alias("df"))
+                  .where(F.col("df") >= POPULAR), "popular-hashes")
+
+
+def _prefix_tokens(sigs: DataFrame, popular: DataFrame, t: float) -> DataFrame:
+    """``(sid, n, h)`` for the first hashes, popular ones last, of each repeat-free signature."""
+    plain = sigs.where(~F.col("rep")).select("sid", "n", "hashes")
+    held = (plain.select("sid", F.explode("hashes").alias("h")).join(popular, "h")
+            .groupBy("sid").agg(F.sort_array(F.collect_list(F.struct("df", "h")))["h"].alias("last")))
+    order = F.when(F.col("last").isNull(), F.sort_array("hashes")).otherwise(
+        F.concat(F.sort_array(F.array_except("hashes", "last")), "last"))
+    return (plain.join(held, "sid", "left")
+            .select("sid", "n", F.explode(F.slice(order, 1, _prefix_length(F.col("n"), t))).alias("h")))
 
 
 def _verify(cand: DataFrame, left: DataFrame, right: DataFrame, t: float) -> DataFrame:
@@ -141,6 +158,11 @@ def _self_score() -> Column:
     return F.when(F.col("rep"), pair_score("hashes", "hashes")).otherwise(F.lit(1.0))
 
 
+def _repeated_counts(sigs: DataFrame) -> DataFrame:
+    """The value counts of signatures with repeats, stored so that joins know how few they are."""
+    return stored(_value_counts(sigs.where(F.col("rep"))), "repeated-hashes")
+
+
 def _has_repeats(sigs: DataFrame) -> bool:
     """Whether any signature repeats a value (a small job over the signatures).
 
@@ -156,9 +178,8 @@ def signature_pairs(sigs: DataFrame, threshold: float) -> DataFrame:
     its self-score passes.
     """
     t = threshold
-    counts = _value_counts(sigs)
-    freq = counts.groupBy("h").agg(F.count(F.lit(1)).alias("df"))
-    prefix = _prefix_tokens(sigs, freq, t)
+    sigs = materialize(sigs)
+    prefix = _prefix_tokens(sigs, _popular_hashes(sigs), t)
     pa = prefix.select(F.col("sid").alias("sid_l"), F.col("n").alias("n_l"), "h")
     pb = prefix.select(F.col("sid").alias("sid_r"), F.col("n").alias("n_r"), "h")
     cand = (pa.join(pb, "h")
@@ -167,9 +188,8 @@ def signature_pairs(sigs: DataFrame, threshold: float) -> DataFrame:
             .select("sid_l", "sid_r").distinct())
     one_way = _verify(cand, sigs, sigs, t)
     if _has_repeats(sigs):
-        rep_rows = counts.where(F.col("rep"))
         one_way = one_way.unionByName(_count_pairs(
-            rep_rows, counts,
+            _repeated_counts(sigs), _value_counts(sigs),
             (F.col("sid_l") != F.col("sid_r")) & (~F.col("rep_r") | (F.col("sid_l") < F.col("sid_r"))), t))
     mirrored = one_way.select(F.col("sid_r").alias("sid_l"), F.col("sid_l").alias("sid_r"), SCORE)
     self_pairs = (sigs.select(F.col("sid").alias("sid_l"), F.col("sid").alias("sid_r"),
@@ -180,16 +200,15 @@ def signature_pairs(sigs: DataFrame, threshold: float) -> DataFrame:
 
 def signature_pairs_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(sid_l, sid_r, score)`` from ``left`` signatures to ``right`` ones."""
-    t = threshold
-    lc, rc = _value_counts(left), _value_counts(right)
-    # Any fixed order keeps prefix filtering exact, so a signature found on
-    # both sides may simply count twice.
-    freq = (lc.select("h").unionByName(rc.select("h"))
-            .groupBy("h").agg(F.count(F.lit(1)).alias("df")))
-    pl = _prefix_tokens(left, freq, t).select(F.col("sid").alias("sid_l"),
-                                              F.col("n").alias("n_l"), "h")
-    pr = _prefix_tokens(right, freq, t).select(F.col("sid").alias("sid_r"),
-                                               F.col("n").alias("n_r"), "h")
+    left, right = materialize(left), materialize(right)
+    popular = _popular_hashes(left, right)
+    return _pairs_between(left, right, popular, _prefix_tokens(right, popular, threshold), _has_repeats(right), threshold)
+
+
+def _pairs_between(left: DataFrame, right: DataFrame, popular: DataFrame, right_prefix: DataFrame,
+                   right_repeats: bool, t: float) -> DataFrame:
+    pl = _prefix_tokens(left, popular, t).select(F.col("sid").alias("sid_l"), F.col("n").alias("n_l"), "h")
+    pr = right_prefix.select(F.col("sid").alias("sid_r"), F.col("n").alias("n_r"), "h")
     cand = (pl.join(pr, "h")
             .where((F.col("sid_l") != F.col("sid_r"))
                    & _sizes_compatible(F.col("n_l"), F.col("n_r"), t))
@@ -197,10 +216,9 @@ def signature_pairs_between(left: DataFrame, right: DataFrame, threshold: float)
     pairs = _verify(cand, left, right, t)
     differ = F.col("sid_l") != F.col("sid_r")
     if _has_repeats(left):
-        pairs = pairs.unionByName(_count_pairs(lc.where(F.col("rep")), rc, differ, t))
-    if _has_repeats(right):
-        pairs = pairs.unionByName(_count_pairs(lc.where(~F.col("rep")), rc.where(F.col("rep")),
-                                               differ, t))
+        pairs = pairs.unionByName(_count_pairs(_repeated_counts(left), _value_counts(right), differ, t))
+    if right_repeats:
+        pairs = pairs.unionByName(_count_pairs(_value_counts(left.where(~F.col("rep"))), _repeated_counts(right), differ, t))
     same = (left.select("sid", "hashes", "rep").join(right.select("sid"), "sid")
             .select(F.col("sid").alias("sid_l"), F.col("sid").alias("sid_r"),
                     _self_score().alias(SCORE))
@@ -333,11 +351,9 @@ def rows_with_partner(groups: DataFrame, pairs: DataFrame, key: str = "song_key"
 class CorpusIndex:
     """A fixed corpus prepared once for repeated probe matching (for example per micro-batch).
 
-    Holds the corpus row groups, distinct signatures, per-hash value counts
-    and rarest-first prefix tokens, all materialized.  The global hash order
-    is ``(corpus frequency, hash)``, where a hash the corpus lacks has
-    frequency 0; any fixed total order keeps prefix filtering exact, so
-    probes never change the corpus side.
+    Holds the corpus row groups, distinct signatures, popular hashes and prefix
+    tokens.  The corpus alone decides which hashes are popular; any fixed total order
+    keeps prefix filtering exact, so probes never change the corpus side.
     """
 
     def __init__(self, corpus: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
@@ -347,39 +363,17 @@ class CorpusIndex:
         self.key = key
         self.groups = materialize(row_groups(corpus, key, hashes))
         self.sigs = materialize(_distinct_signatures(self.groups))
-        self.counts = materialize(_value_counts(self.sigs))
-        self.freq = materialize(self.counts.groupBy("h").agg(F.count(F.lit(1)).alias("df")))
-        self.prefix = materialize(_prefix_tokens(self.sigs, self.freq, threshold))
+        self.popular = _popular_hashes(self.sigs)
+        self.prefix = materialize(_prefix_tokens(self.sigs, self.popular, threshold))
+        self.repeats = _has_repeats(self.sigs)
 
     def match(self, probe: DataFrame, hashes: str = "hashes", probe_payload: Sequence[str] = (),
               out_key: str = "song", out_key2: str = "song2") -> DataFrame:
         """Probe rows to corpus rows with different keys scoring above the threshold."""
-        t, key = self.threshold, self.key
-        pg = row_groups(probe, key, hashes, probe_payload)
-        left = _distinct_signatures(pg)
-        lc = _value_counts(left)
-        # Probe hashes the corpus lacks sort first (frequency 0).
-        ranked = (left.where(~F.col("rep")).select("sid", "n", F.explode("hashes").alias("h"))
-                  .join(self.freq, "h", "left").withColumn("df", F.coalesce("df", F.lit(0))))
-        pl = (ranked.groupBy("sid", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("order"))
-              .select(F.col("sid").alias("sid_l"), F.col("n").alias("n_l"),
-                      F.explode(F.slice("order", 1, _prefix_length(F.col("n"), t))).alias("e"))
-              .select("sid_l", "n_l", F.col("e.h").alias("h")))
-        pr = self.prefix.select(F.col("sid").alias("sid_r"), F.col("n").alias("n_r"), "h")
-        cand = (pl.join(pr, "h")
-                .where((F.col("sid_l") != F.col("sid_r"))
-                       & _sizes_compatible(F.col("n_l"), F.col("n_r"), t))
-                .select("sid_l", "sid_r").distinct())
-        differ = F.col("sid_l") != F.col("sid_r")
-        pairs = (_verify(cand, left, self.sigs, t)
-                 .unionByName(_count_pairs(lc.where(F.col("rep")), self.counts, differ, t))
-                 .unionByName(_count_pairs(lc.where(~F.col("rep")),
-                                           self.counts.where(F.col("rep")), differ, t))
-                 .unionByName(left.select("sid", "hashes", "rep").join(self.sigs.select("sid"), "sid")
-                              .select(F.col("sid").alias("sid_l"), F.col("sid").alias("sid_r"),
-                                      _self_score().alias(SCORE))
-                              .where(F.col(SCORE) > t)))
+        key = self.key
+        pg = materialize(row_groups(probe, key, hashes, probe_payload))
+        pairs = _pairs_between(materialize(_distinct_signatures(pg)), self.sigs, self.popular, self.prefix,
+                               self.repeats, self.threshold)
         extra = [p for p in probe_payload if p != key]
         return _expand(pairs, pg, self.groups, key, [*extra, key], [key],
                        [*extra, out_key], [out_key2])
