@@ -58,7 +58,9 @@ def function_statements() -> list[str]:
         "CREATE OR REPLACE TEMPORARY FUNCTION hash_list(s STRING) RETURNS ARRAY<INT> RETURN "
         "transform(filter(split(s, ' '), p -> p != ''), p -> try_cast(p AS INT))",
         "CREATE OR REPLACE TEMPORARY FUNCTION hash_match_count(x ARRAY<INT>, y ARRAY<INT>) "
-        "RETURNS BIGINT RETURN aggregate(x, 0L, (m, v) -> m + size(filter(y, w -> w = v)))",
+        "RETURNS BIGINT RETURN IF(size(array_distinct(x)) = size(x) AND size(array_distinct(y)) = size(y), "
+        "CAST(size(array_intersect(array_compact(x), y)) AS BIGINT), "
+        "aggregate(x, 0L, (m, v) -> m + size(filter(y, w -> w = v))))",
         "CREATE OR REPLACE TEMPORARY FUNCTION pair_score(m BIGINT, n BIGINT) RETURNS DOUBLE "
         "RETURN CASE WHEN m = 0 THEN 0.0D WHEN n - m = 0 THEN double('+Infinity') "
         "ELSE CAST(m AS DOUBLE) / CAST(n - m AS DOUBLE) END",
@@ -95,47 +97,56 @@ FROM {table}
 """
 
 # One statement: similar pairs among stored signature records (song_key,
-# signature text).  Candidates come from the rarest-first prefixes of
-# repeat-free signatures joined on a shared hash, plus every pair involving a
-# signature with a repeated hash; signature_similarity scores them exactly.
+# signature text).  Each distinct signature offers the first hashes of its
+# prefix, those that many signatures hold last; signatures that meet at a hash are
+# scored where they meet, once, at the first hash that they share.  Signatures
+# with a repeated hash meet all others that share a hash.  Song keys join last.
 SIMILAR_PAIRS_SQL = """
 WITH recs AS (
-  SELECT song_key, signature, hash_list(signature) AS hashes FROM {table}
+  SELECT song_key, signature, hashes, struct(xxhash64(hashes) AS a, xxhash64(-1640531527, hashes) AS b) AS id
+  FROM (SELECT song_key, signature, hash_list(signature) AS hashes FROM {table})
 ),
 sig AS (
-  SELECT hashes, size(hashes) AS n, size(array_distinct(hashes)) < size(hashes) AS rep
-  FROM recs WHERE size(hashes) > 0 GROUP BY hashes
+  SELECT id, signature, hashes, size(hashes) AS n, size(array_distinct(hashes)) < size(hashes) AS rep
+  FROM (SELECT id, any_value(signature) AS signature, any_value(hashes) AS hashes
+        FROM recs WHERE size(hashes) > 0 GROUP BY id)
 ),
 tok AS (
-  SELECT hashes, n, rep, h FROM sig LATERAL VIEW explode(array_distinct(hashes)) x AS h
+  SELECT id, rep, h FROM sig LATERAL VIEW explode(array_distinct(hashes)) x AS h
 ),
-freq AS (SELECT h, count(*) AS df FROM tok GROUP BY h),
-prefix AS (
-  SELECT hashes, n, e.h AS h FROM (
-    SELECT t.hashes, t.n,
-           slice(sort_array(collect_list(struct(f.df, t.h))), 1,
-                 CAST(t.n - floor(t.n * {threshold} - 1e-9) AS INT)) AS p
-    FROM tok t JOIN freq f ON t.h = f.h WHERE NOT t.rep GROUP BY t.hashes, t.n
-  ) LATERAL VIEW explode(p) y AS e
+popular AS (SELECT h, count(*) AS df FROM tok GROUP BY h HAVING count(*) >= 64),
+late AS (
+  SELECT t.id, sort_array(collect_list(struct(p.df, p.h))).h AS hashes
+  FROM tok t JOIN popular p ON t.h = p.h WHERE NOT t.rep GROUP BY t.id
 ),
-cand AS (
-  SELECT a.hashes AS ha, b.hashes AS hb FROM prefix a JOIN prefix b ON a.h = b.h
-  WHERE a.hashes <> b.hashes
-    AND least(a.n, b.n) >= greatest(a.n, b.n) * {threshold} - 1e-9
-  UNION
-  SELECT a.hashes, b.hashes FROM (SELECT * FROM tok WHERE rep) a JOIN tok b ON a.h = b.h
-  WHERE a.hashes <> b.hashes
-  UNION
-  SELECT a.hashes, b.hashes FROM tok a JOIN (SELECT * FROM tok WHERE rep) b ON a.h = b.h
-  WHERE a.hashes <> b.hashes
-  UNION
-  SELECT hashes, hashes FROM sig
+first AS (
+  SELECT s.id, s.signature, s.n,
+         slice(concat(sort_array(array_except(s.hashes, coalesce(late.hashes, array()))), coalesce(late.hashes, array())),
+               1, CAST(s.n - floor(s.n * {threshold} - 1e-9) AS INT)) AS p
+  FROM sig s LEFT JOIN late ON s.id = late.id WHERE NOT s.rep
+),
+prefix AS (SELECT * FROM first LATERAL VIEW explode(p) y AS h),
+near AS (
+  SELECT a.id AS ia, b.id AS ib, a.signature AS sa, b.signature AS sb
+  FROM prefix a JOIN prefix b ON a.h = b.h
+  WHERE a.id < b.id AND least(a.n, b.n) >= greatest(a.n, b.n) * {threshold} - 1e-9
+    AND a.h = array_intersect(a.p, b.p)[0]
+  UNION ALL
+  SELECT a.id, b.id, a.signature, b.signature
+  FROM (SELECT DISTINCT r.id AS ia, t.id AS ib FROM (SELECT * FROM tok WHERE rep) r JOIN tok t ON r.h = t.h
+        WHERE r.id <> t.id AND (NOT t.rep OR r.id < t.id)) c
+  JOIN sig a ON a.id = c.ia JOIN sig b ON b.id = c.ib
+  UNION ALL
+  SELECT id, id, signature, signature FROM sig
+),
+scored AS (SELECT ia, ib, signature_similarity(sa, sb) AS score FROM near),
+pairs AS (
+  SELECT e.l, e.r, score FROM (SELECT * FROM scored WHERE score > {threshold})
+  LATERAL VIEW explode(IF(ia = ib, array(struct(ia AS l, ib AS r)), array(struct(ia AS l, ib AS r), struct(ib AS l, ia AS r)))) x AS e
 )
-SELECT r1.song_key AS song, r2.song_key AS song2,
-       signature_similarity(r1.signature, r2.signature) AS jaccard_similarity
-FROM cand
-JOIN recs r1 ON r1.hashes = cand.ha
-JOIN recs r2 ON r2.hashes = cand.hb
+SELECT r1.song_key AS song, r2.song_key AS song2, score AS jaccard_similarity
+FROM pairs
+JOIN recs r1 ON r1.id = l
+JOIN recs r2 ON r2.id = r
 WHERE r1.song_key <> r2.song_key
-  AND signature_similarity(r1.signature, r2.signature) > {threshold}
 """

@@ -54,6 +54,38 @@ def test_self_join_equals_brute_force(spark):
         assert got == bag(brute_pairs(rows, t)), t
 
 
+def test_popular_hashes_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(sim, "POPULAR", 3)
+    rows = made_up_signatures(5)
+    df = spark.createDataFrame(rows, "song_key string, hashes array<int>")
+    for t in (0.3, 0.7):
+        want = bag(brute_pairs(rows, t))
+        assert bag(sim.similar_row_pairs(df, t).collect()) == want, t
+        assert bag(sim.similar_pairs_between(df, df, t).collect()) == bag(_between(rows, rows, t)), t
+
+
+def _between(probe, corpus, t):
+    return [x for a in probe for b in corpus if a[0] != b[0] for x in brute_pairs([a, b], t) if x[0] == a[0]]
+
+
+def test_rare_hashes_are_not_looked_up(spark):
+    rows = [(f"k{i}", [100 * i + j for j in range(10)]) for i in range(9)]
+    groups = sim.row_groups(spark.createDataFrame(rows, "song_key string, hashes array<int>"), "song_key", "hashes")
+    assert sim._popular_hashes(sim._distinct_signatures(groups)).count() == 0
+
+
+def test_sql_pairs_with_popular_hashes_equal_brute_force(spark):
+    from refrain.functions.sql import SIMILAR_PAIRS_SQL, register_functions
+    rnd = random.Random(4)
+    # Made-up records: more than 64 share an opening, some repeat a hash.
+    rows = [(f"k{i}", list(range(1, rnd.randint(8, 14))) + [1000 * i + k for k in range(rnd.randint(0, 3))]) for i in range(90)]
+    rows += [("r", [1, 1, 2]), ("r2", [1, 1, 2]), ("r3", [1, 2, 2]), ("e", [])]
+    register_functions(spark)
+    spark.createDataFrame([(k, " ".join(map(str, h))) for k, h in rows], "song_key string, signature string").createOrReplaceTempView("made_up_records")
+    got = spark.sql(SIMILAR_PAIRS_SQL.format(table="made_up_records", threshold="0.7"))
+    assert bag(got.collect()) == bag(brute_pairs(rows, 0.7))
+
+
 def test_pairs_of_very_many_copies_expand(spark):
     groups = spark.createDataFrame([("a", 1, 50_000), ("b", 1, 50_000)], "song_key string, sid int, cnt long")
     pairs = spark.createDataFrame([(1, 1, 1.0)], f"sid_l int, sid_r int, {sim.SCORE} double")
