@@ -129,6 +129,13 @@ def test_refreshed_pairs_equal_pairing_anew(spark, small_dir, out_dir):
     assert bag(again.collect()) == bag(got.collect())
 
 
+def test_refresh_signs_the_catalogue_once(spark, small_dir, out_dir, monkeypatch):
+    reads, load = [], catalogue.load_songs
+    monkeypatch.setattr(catalogue, "load_songs", lambda *a: reads.append(a) or load(*a))
+    feed.similar_pairs_refresh(spark, small_dir, f"{out_dir}/once")
+    assert len(reads) == 1
+
+
 def test_refresh_of_replaced_and_new_songs(spark):
     # Made-up signatures: B loses its partner A, gains C twice; E is new and like D.
     one, two, three = list(range(10)), list(range(20, 30)), list(range(40, 50))
