@@ -136,6 +136,13 @@ def test_refresh_signs_the_catalogue_once(spark, small_dir, out_dir, monkeypatch
     assert len(reads) == 1
 
 
+def test_themes_are_learned_from_bounded_parts(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(insights, "SONGS_PER_TASK", 4)
+    monkeypatch.setattr(insights, "add_themes", lambda songs, themes: songs)
+    songs = insights.lyrics_themes(spark, small_dir)
+    assert songs.rdd.getNumPartitions() >= songs.count() // 4
+
+
 def test_refresh_of_replaced_and_new_songs(spark):
     # Made-up signatures: B loses its partner A, gains C twice; E is new and like D.
     one, two, three = list(range(10)), list(range(20, 30)), list(range(40, 50))
